@@ -9,9 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from salesmart import config
 
+DIFF_OPERAND = DecimalType(36, 8)
+
 
 def as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -37,6 +40,16 @@ def total(c: Column | str) -> Column:
     return F.sum(as_col(c)).cast(config.TOTAL)
 
 
+def diff(a: Column, b: Column) -> Column:
+    """Exact a - b of two sums.
+
+    Both sides are narrowed to DECIMAL(36,8) first: subtracting two
+    DECIMAL(38,8) values would make Spark drop a decimal place to stay
+    within 38 digits.
+    """
+    return as_col(a).cast(DIFF_OPERAND) - as_col(b).cast(DIFF_OPERAND)
+
+
 def pct(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator x 100 as a double; NULL on a zero or NULL divisor."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double")) * F.lit(100.0)

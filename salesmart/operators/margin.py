@@ -8,7 +8,7 @@ salesmart.operators.validation.
 
 Shared shape: one row per (company, revenue_month), where revenue_month is
 the first day of the order month (a NULL date is its own group);
-_total() = SUM(line_revenue); pct(x) = x / _total() x 100, NULL when _total() is 0 or NULL.
+T = SUM(line_revenue); pct(x) = x / T x 100, NULL when T is 0 or NULL.
 Every SUM skips NULL terms and is NULL when none remain.
 """
 
@@ -50,10 +50,10 @@ def _ordered(df: DataFrame) -> DataFrame:
 
 
 def gm_raw_cogs(fact: DataFrame) -> DataFrame:
-    """pct(_total() - SUM(cogs)): a NULL-cost line is pure profit, a NULL-revenue line still pays."""
+    """pct(T - SUM(cogs)): a NULL-cost line is pure profit, a NULL-revenue line still pays."""
     df = _monthly(fact, F.sum(_cogs()).alias("_cost"))
     return _ordered(df.select("company", "revenue_month", "total_revenue",
-                              A.pct(_total() - F.col("_cost"), _total()).alias("gm_percentage")))
+                              A.pct(A.diff(_total(), F.col("_cost")), _total()).alias("gm_percentage")))
 
 
 def gm_zero_revenue_no_cogs(fact: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def avg_unit_cost(fact: DataFrame) -> DataFrame:
 
 
 def gm_imputed_cogs(fact: DataFrame) -> DataFrame:
-    """pct(_total() - SUM(e)): e = cogs on sold lines, qty x company unit cost on zero-revenue lines.
+    """pct(T - SUM(e)): e = cogs on sold lines, qty x company unit cost on zero-revenue lines.
 
     The unit cost is the company's average (rounded to 12 places); other
     lines, negative revenue included, carry no cost. The per-company average
@@ -108,7 +108,7 @@ def gm_imputed_cogs(fact: DataFrame) -> DataFrame:
     joined = fact.join(F.broadcast(unit), "company", "left")
     df = _monthly(joined, F.sum(e).alias("_cost"))
     return _ordered(df.select("company", "revenue_month", "total_revenue",
-                              A.pct(_total() - F.col("_cost"), _total()).alias("gm_percentage")))
+                              A.pct(A.diff(_total(), F.col("_cost")), _total()).alias("gm_percentage")))
 
 
 def gm_raw_cogs_check(fact: DataFrame) -> DataFrame:

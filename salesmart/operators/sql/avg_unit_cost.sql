@@ -1,0 +1,4 @@
+SELECT company, CAST(SUM(cogs) AS DOUBLE) / NULLIF(CAST(SUM(orderqty) AS DOUBLE), 0) AS avg_unit_cost
+FROM fct_sales_transaction
+WHERE line_revenue > 0 AND cogs IS NOT NULL AND orderqty > 0
+GROUP BY company

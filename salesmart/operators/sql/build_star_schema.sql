@@ -1,0 +1,5 @@
+SELECT 'entity_hierarchy' AS table_name, COUNT(*) AS row_count FROM company_hierarchy
+UNION ALL SELECT 'dim_customer', COUNT(*) FROM customer_account c JOIN company_hierarchy ch ON c.company = ch.company
+UNION ALL SELECT 'dim_product', COUNT(*) FROM product_item i JOIN company_hierarchy ch ON i.company = ch.company
+UNION ALL SELECT 'dim_salesrep', COUNT(*) FROM sales_rep
+UNION ALL SELECT 'fct_sales_transaction', COUNT(*) FROM fct_sales_transaction

@@ -1,0 +1,9 @@
+-- The suffix test ignores letter case; the region is always upper case.
+SELECT company,
+       CASE WHEN suffix(lower(company), 'usa') THEN left(company, length(company) - 3)
+            WHEN suffix(lower(company), 'ca') THEN left(company, length(company) - 2)
+            ELSE company END AS entity,
+       CASE WHEN suffix(lower(company), 'usa') THEN 'USA'
+            WHEN suffix(lower(company), 'ca') THEN 'CA'
+            ELSE 'OTHER' END AS region
+FROM company_hierarchy

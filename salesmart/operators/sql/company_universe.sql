@@ -1,0 +1 @@
+SELECT company FROM company_hierarchy

@@ -1,0 +1 @@
+SELECT company, entity, region FROM company_hierarchy

@@ -1,0 +1,9 @@
+WITH order_caps AS (
+    SELECT ordernum, company, orderdate, SUM(line_revenue) AS line_revenue, MAX(cogs) AS max_cogs_per_order
+    FROM fct_sales_transaction GROUP BY ordernum, company, orderdate
+)
+SELECT ch.region, strftime(CAST(o.orderdate AS DATE), '%Y-%m') AS revenue_month,
+       CAST(SUM(o.line_revenue) AS DECIMAL(38,8)) AS total_revenue,
+       CAST(SUM(o.line_revenue) - SUM(o.max_cogs_per_order) AS DOUBLE) / NULLIF(CAST(SUM(o.line_revenue) AS DOUBLE), 0) * 100 AS gm_percentage
+FROM order_caps o JOIN company_hierarchy ch ON o.company = ch.company
+GROUP BY 1, 2

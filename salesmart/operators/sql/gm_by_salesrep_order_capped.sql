@@ -1,0 +1,8 @@
+WITH orders AS (
+    SELECT company, ordernum, orderdate, salesrepcode, SUM(line_revenue) AS rev, MAX(cogs) AS cost
+    FROM fct_sales_transaction GROUP BY company, ordernum, orderdate, salesrepcode
+)
+SELECT company, salesrepcode, COUNT(*) AS order_count,
+       CAST(SUM(rev) AS DECIMAL(38,8)) AS total_revenue, CAST(SUM(cost) AS DECIMAL(38,4)) AS total_cost,
+       CAST(SUM(rev) - SUM(cost) AS DOUBLE) / NULLIF(CAST(SUM(rev) AS DOUBLE), 0) * 100 AS gm_percentage
+FROM orders GROUP BY company, salesrepcode

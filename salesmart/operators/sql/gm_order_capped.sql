@@ -1,0 +1,9 @@
+WITH order_caps AS (
+    SELECT ordernum, company, orderdate, SUM(line_revenue) AS line_revenue, MAX(cogs) AS max_cogs_per_order
+    FROM fct_sales_transaction GROUP BY ordernum, company, orderdate
+)
+SELECT company, strftime(CAST(orderdate AS DATE), '%Y-%m') AS revenue_month,
+       CAST(SUM(line_revenue) AS DECIMAL(38,8)) AS total_revenue,
+       CAST(round(CAST((SUM(line_revenue) - SUM(max_cogs_per_order)) * 100 AS DECIMAL(38,8))
+                  / CAST(NULLIF(SUM(line_revenue), 0) AS DECIMAL(38,8)), 3) AS DECIMAL(32,3)) AS gm_percentage
+FROM order_caps GROUP BY 1, 2

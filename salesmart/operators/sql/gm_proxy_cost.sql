@@ -1,0 +1,5 @@
+SELECT company, CAST(date_trunc('month', CAST(orderdate AS DATE)) AS DATE) AS revenue_month,
+       CAST(SUM(line_revenue) AS DECIMAL(38,8)) AS total_revenue,
+       CAST(SUM(orderqty * price) AS DECIMAL(38,8)) AS total_cost,
+       CAST(SUM(line_revenue - orderqty * price) AS DOUBLE) / NULLIF(CAST(SUM(line_revenue) AS DOUBLE), 0) * 100 AS gm_percentage
+FROM fct_sales_transaction GROUP BY 1, 2 ORDER BY 1, 2

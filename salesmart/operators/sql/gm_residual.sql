@@ -1,0 +1,5 @@
+SELECT company, CAST(date_trunc('month', CAST(orderdate AS DATE)) AS DATE) AS revenue_month,
+       CAST(SUM(line_revenue) AS DECIMAL(38,8)) AS total_revenue,
+       CAST(SUM(CASE WHEN orderqty <> 0 THEN line_revenue
+                     - orderqty * round(CAST(line_revenue AS DECIMAL(38,20)) / orderqty, 12) END) AS DECIMAL(38,12)) + 0.0 AS gross_margin
+FROM fct_sales_transaction GROUP BY 1, 2 ORDER BY 1, 2

@@ -1,0 +1,8 @@
+SELECT entity, region, company, 'company' AS level, CAST(SUM(line_revenue) AS DECIMAL(38,8)) AS total_revenue
+FROM sales_rollup GROUP BY entity, region, company
+UNION ALL
+SELECT entity, region, NULL, 'region', CAST(SUM(line_revenue) AS DECIMAL(38,8)) FROM sales_rollup GROUP BY entity, region
+UNION ALL
+SELECT entity, NULL, NULL, 'entity', CAST(SUM(line_revenue) AS DECIMAL(38,8)) FROM sales_rollup GROUP BY entity
+UNION ALL
+SELECT NULL, NULL, NULL, 'total', CAST(SUM(line_revenue) AS DECIMAL(38,8)) FROM sales_rollup

@@ -1,0 +1,9 @@
+WITH m AS (
+    SELECT company, CAST(date_trunc('month', CAST(orderdate AS DATE)) AS DATE) AS month,
+           CAST(SUM(line_revenue) AS DECIMAL(38,8)) AS total_revenue
+    FROM fct_sales_transaction GROUP BY 1, 2
+)
+SELECT m.company, m.month, m.total_revenue, p.total_revenue AS prev_month_revenue, y.total_revenue AS prior_year_revenue
+FROM m
+LEFT JOIN m p ON p.company = m.company AND p.month = CAST(m.month - INTERVAL 1 MONTH AS DATE)
+LEFT JOIN m y ON y.company = m.company AND y.month = CAST(m.month - INTERVAL 12 MONTH AS DATE)

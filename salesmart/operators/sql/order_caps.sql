@@ -1,0 +1,3 @@
+SELECT ordernum, company, orderdate, CAST(SUM(line_revenue) AS DECIMAL(38,8)) AS line_revenue,
+       MAX(cogs) AS max_cogs_per_order
+FROM fct_sales_transaction GROUP BY ordernum, company, orderdate

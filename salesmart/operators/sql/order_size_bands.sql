@@ -1,0 +1,7 @@
+WITH o AS (
+    SELECT company, ordernum, orderdate, COUNT(*) AS n, SUM(line_revenue) AS rev
+    FROM fct_sales_transaction GROUP BY company, ordernum, orderdate
+)
+SELECT company, CASE WHEN n = 1 THEN '1' WHEN n <= 5 THEN '2-5' WHEN n <= 20 THEN '6-20' ELSE '21+' END AS band,
+       COUNT(*) AS orders, CAST(SUM(n) AS BIGINT) AS lines, CAST(SUM(rev) AS DECIMAL(38,8)) AS total_revenue
+FROM o GROUP BY 1, 2

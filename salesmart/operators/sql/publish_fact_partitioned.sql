@@ -1,0 +1,3 @@
+SELECT company, strftime(CAST(orderdate AS DATE), '%Y-%m') AS revenue_month, COUNT(*) AS row_count,
+       CAST(SUM(line_revenue) AS DECIMAL(38,8)) AS revenue
+FROM fct_sales_transaction GROUP BY 1, 2

@@ -1,0 +1,9 @@
+WITH cat AS (
+    SELECT company, partnum, arg_max(product_category, (etl_insert_date, product_category)) AS category
+    FROM product_item GROUP BY company, partnum
+)
+SELECT f.company,
+       CASE WHEN c.partnum IS NULL THEN 'UNKNOWN' ELSE COALESCE(c.category, 'UNMAPPED') END AS category,
+       COUNT(*) AS line_count, CAST(SUM(f.line_revenue) AS DECIMAL(38,8)) AS total_revenue
+FROM fct_sales_transaction f LEFT JOIN cat c ON f.company = c.company AND f.partnum = c.partnum
+GROUP BY 1, 2

@@ -1,0 +1,2 @@
+SELECT entity, CAST(SUM(line_revenue) AS DECIMAL(38,8)) AS total_revenue
+FROM sales_rollup GROUP BY entity ORDER BY total_revenue DESC NULLS FIRST

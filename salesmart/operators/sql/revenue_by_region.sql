@@ -1,0 +1,2 @@
+SELECT region, CAST(SUM(line_revenue) AS DECIMAL(38,8)) AS total_revenue
+FROM sales_rollup GROUP BY region ORDER BY total_revenue DESC NULLS FIRST

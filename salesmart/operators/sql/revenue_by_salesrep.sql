@@ -1,0 +1,2 @@
+SELECT salesrep_name, salesrepcode, company, CAST(SUM(line_revenue) AS DECIMAL(38,8)) AS total_revenue
+FROM sales_rollup GROUP BY salesrep_name, salesrepcode, company ORDER BY total_revenue DESC NULLS FIRST

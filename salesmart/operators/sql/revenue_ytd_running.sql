@@ -1,0 +1,9 @@
+WITH m AS (
+    SELECT company, CAST(date_trunc('month', CAST(orderdate AS DATE)) AS DATE) AS month,
+           CAST(SUM(line_revenue) AS DECIMAL(38,8)) AS total_revenue
+    FROM fct_sales_transaction GROUP BY 1, 2
+)
+SELECT company, month, total_revenue,
+       CASE WHEN month IS NULL THEN total_revenue ELSE CAST(SUM(total_revenue) OVER (
+           PARTITION BY company, year(month) ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,8)) END AS ytd_revenue
+FROM m

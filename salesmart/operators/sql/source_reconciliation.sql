@@ -1,0 +1,18 @@
+WITH src AS (
+    SELECT company, COUNT(*) AS row_count,
+           CAST(SUM(CAST(CAST(trim(price) AS DECIMAL(18,4)) * CAST(trim(orderqty) AS DECIMAL(14,4)) AS DECIMAL(24,8))) AS DECIMAL(38,8)) AS revenue
+    FROM order_line GROUP BY company
+), stats AS (
+    SELECT company, 'source' AS stage, row_count, revenue FROM src
+    UNION ALL SELECT company, 'fact', COUNT(*), CAST(SUM(line_revenue) AS DECIMAL(38,8)) FROM fct_sales_transaction GROUP BY company
+    UNION ALL SELECT company, 'rollup', COUNT(*), CAST(SUM(line_revenue) AS DECIMAL(38,8)) FROM sales_rollup GROUP BY company
+), grid AS (
+    SELECT c.company, s.stage FROM (SELECT DISTINCT company FROM stats) c,
+         (VALUES ('source'), ('fact'), ('rollup')) s(stage)
+)
+SELECT g.company, g.stage, COALESCE(st.row_count, 0) AS row_count, st.revenue,
+       COALESCE(st.row_count, 0) - COALESCE(src.row_count, 0) AS row_delta,
+       CAST(st.revenue - src.revenue AS DECIMAL(38,8)) AS revenue_delta
+FROM grid g
+LEFT JOIN stats st ON st.company IS NOT DISTINCT FROM g.company AND st.stage = g.stage
+LEFT JOIN src ON src.company IS NOT DISTINCT FROM g.company

@@ -1,0 +1,7 @@
+SELECT company, custnum, total_revenue, order_count, revenue_rank FROM (
+    SELECT company, custnum, total_revenue, order_count,
+           CAST(row_number() OVER (PARTITION BY company ORDER BY total_revenue DESC NULLS LAST, custnum) AS INTEGER) AS revenue_rank
+    FROM (SELECT company, custnum, CAST(SUM(line_revenue) AS DECIMAL(38,8)) AS total_revenue,
+                 COUNT(DISTINCT ordernum) AS order_count
+          FROM fct_sales_transaction GROUP BY company, custnum) p
+) r WHERE revenue_rank <= 10

@@ -1,0 +1,6 @@
+SELECT company, partnum, total_revenue, revenue_rank FROM (
+    SELECT company, partnum, total_revenue,
+           CAST(row_number() OVER (PARTITION BY company ORDER BY total_revenue DESC NULLS LAST, partnum) AS INTEGER) AS revenue_rank
+    FROM (SELECT company, partnum, CAST(SUM(line_revenue) AS DECIMAL(38,8)) AS total_revenue
+          FROM fct_sales_transaction GROUP BY company, partnum) p
+) r WHERE revenue_rank <= 10

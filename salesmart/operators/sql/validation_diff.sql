@@ -1,0 +1,20 @@
+WITH order_caps AS (
+    SELECT ordernum, company, orderdate, SUM(line_revenue) AS line_revenue, MAX(cogs) AS max_cogs_per_order
+    FROM fct_sales_transaction GROUP BY ordernum, company, orderdate
+), actual AS (
+    SELECT company, strftime(CAST(orderdate AS DATE), '%Y-%m') AS revenue_month,
+           CAST(SUM(line_revenue) AS DECIMAL(38,8)) AS total_revenue,
+           CAST(round(CAST((SUM(line_revenue) - SUM(max_cogs_per_order)) * 100 AS DECIMAL(38,8))
+                      / CAST(NULLIF(SUM(line_revenue), 0) AS DECIMAL(38,8)), 3) AS DECIMAL(32,3)) AS gm_percentage
+    FROM order_caps GROUP BY 1, 2
+), expected AS (SELECT DISTINCT * FROM reported_margin)
+SELECT CASE WHEN a.present THEN a.company ELSE e.company END AS company,
+       CASE WHEN a.present THEN a.revenue_month ELSE e.revenue_month END AS revenue_month,
+       CAST(a.total_revenue - e.total_revenue AS DECIMAL(38,8)) AS revenue_delta,
+       CAST(a.gm_percentage - e.gm_percentage AS DECIMAL(33,3)) AS gm_delta,
+       CASE WHEN a.present IS NULL THEN 'missing' WHEN e.present IS NULL THEN 'unexpected'
+            WHEN (a.total_revenue IS NOT DISTINCT FROM e.total_revenue) AND (a.gm_percentage IS NOT DISTINCT FROM e.gm_percentage) THEN 'match'
+            ELSE 'mismatch' END AS status
+FROM (SELECT *, TRUE AS present FROM actual) a
+FULL JOIN (SELECT *, TRUE AS present FROM expected) e
+  ON a.company IS NOT DISTINCT FROM e.company AND a.revenue_month IS NOT DISTINCT FROM e.revenue_month

@@ -1,0 +1 @@
+SELECT COUNT(*) AS zero_revenue_lines FROM fct_sales_transaction WHERE line_revenue = 0 AND cogs > 0

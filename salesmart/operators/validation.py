@@ -42,7 +42,7 @@ def gm_order_capped(caps: DataFrame) -> DataFrame:
     )
     return monthly.select(
         "company", "revenue_month", "total_revenue",
-        A.pct_rounded(_total() - F.col("_cost"), _total(), 3).alias("gm_percentage"),
+        A.pct_rounded(A.diff(_total(), F.col("_cost")), _total(), 3).alias("gm_percentage"),
     )
 
 
@@ -72,7 +72,7 @@ def gm_by_region_order_capped(fact: DataFrame, case_sensitive: bool = True) -> D
         F.sum("max_cogs_per_order").alias("_cost"),
     )
     return monthly.select("region", "revenue_month", "total_revenue",
-                          A.pct(_total() - F.col("_cost"), _total()).alias("gm_percentage"))
+                          A.pct(A.diff(_total(), F.col("_cost")), _total()).alias("gm_percentage"))
 
 
 def gm_by_salesrep_order_capped(fact: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def gm_by_salesrep_order_capped(fact: DataFrame) -> DataFrame:
         F.sum("_cost").cast("decimal(38,4)").alias("total_cost"),
     )
     return per_rep.select("company", "salesrepcode", "order_count", "total_revenue", "total_cost",
-                          A.pct(_total() - F.col("total_cost"), _total()).alias("gm_percentage"))
+                          A.pct(A.diff(_total(), F.col("total_cost")), _total()).alias("gm_percentage"))
 
 
 def validation_diff(actual: DataFrame, expected: DataFrame,
@@ -120,7 +120,7 @@ def validation_diff(actual: DataFrame, expected: DataFrame,
     return j.select(
         F.when(F.col("a_present"), F.col("a_company")).otherwise(F.col("e_company")).alias("company"),
         F.when(F.col("a_present"), F.col("a_month")).otherwise(F.col("e_month")).alias("revenue_month"),
-        (F.col("a_rev") - F.col("e_rev")).cast(config.TOTAL).alias("revenue_delta"),
+        A.diff(F.col("a_rev"), F.col("e_rev")).cast(config.TOTAL).alias("revenue_delta"),
         (F.col("a_gm") - F.col("e_gm")).cast("decimal(33,3)").alias("gm_delta"),
         status.alias("status"),
     )
@@ -154,5 +154,5 @@ def source_reconciliation(source_lines: DataFrame, fact: DataFrame, rollup: Data
     return out.select(
         "company", "stage", "row_count", "revenue",
         (F.col("row_count") - F.col("src_rows")).cast("bigint").alias("row_delta"),
-        (F.col("revenue") - F.col("src_revenue")).cast(config.TOTAL).alias("revenue_delta"),
+        A.diff(F.col("revenue"), F.col("src_revenue")).cast(config.TOTAL).alias("revenue_delta"),
     )
