@@ -350,3 +350,21 @@ def etl_error_log(spark: SparkSession, folder: str) -> DataFrame:
     _, job_rows, err_rows = IN.LoadRun(spark, wh).load(_landing(spark, folder))
     IN.append_logs(spark, wh, job_rows, err_rows)
     return spark.createDataFrame(err_rows, IN.ERROR_LOG_SCHEMA)
+
+
+# ---- streams ------------------------------------------------------------------------------
+
+def streaming_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the delivered order lines through the monthly revenue job and return its totals."""
+    from salesmart.plans.storage import checkpoint_dir
+    from salesmart.streaming import monthly_revenue as MR
+    import uuid
+
+    wh = _wh(spark, folder)
+    run = uuid.uuid4().hex
+    inc = wh.path(f"{MR.INCREMENTS}-{run}")
+    cp = f"{checkpoint_dir(spark).rstrip('/')}/salesmart-stream-{run}"
+    q = MR.start(spark, folder, read_table(spark, folder, config.HEADER), inc, cp,
+                 file_pattern=f"{config.LINE}.parquet")
+    q.awaitTermination()
+    return MR.current_totals(spark.read.parquet(inc))
