@@ -81,7 +81,7 @@ def refresh_fact(spark: SparkSession, wh: Warehouse, staging: Staging, upto: dt.
         hit = touched.select("bucket").distinct()
         kept = (wh.read(FACT).join(F.broadcast(hit), "bucket", "left_semi")
                   .join(touched, ["bucket", "company", "ordernum"], "left_anti"))
-        replacement = kept.unionByName(rebuilt)
+        replacement = kept.unionByName(rebuilt).select(*S.FACT_COLUMNS, "bucket")
         checkpoint_dir(spark)
         replacement = replacement.checkpoint(eager=True)
         (replacement.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -90,4 +90,4 @@ def refresh_fact(spark: SparkSession, wh: Warehouse, staging: Staging, upto: dt.
     if watermark is not None:
         wh.append(spark.createDataFrame([(watermark, dt.datetime.now(dt.timezone.utc))],
                                         "watermark timestamp, recorded_at timestamp"), WATERMARKS)
-    return wh.read(FACT).drop("bucket")
+    return wh.read(FACT).select(*S.FACT_COLUMNS)
