@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart import config
+from salesmart.plans.storage import checkpoint_dir
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = config.MAX_BROADCAST_ROWS) -> DataFrame:
@@ -18,3 +19,13 @@ def bounded_broadcast(df: DataFrame, max_rows: int = config.MAX_BROADCAST_ROWS)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def checked_broadcast_of_derived(df: DataFrame, max_rows: int = config.MAX_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast a small table derived from large inputs, behind the same row check.
+
+    The table is written once to the shared checkpoint folder, so the size
+    check and the join read the stored rows instead of deriving them twice.
+    """
+    checkpoint_dir(df.sparkSession)
+    return bounded_broadcast(df.checkpoint(eager=True), max_rows)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from salesmart import config
 from salesmart.functions import amounts as A
 from salesmart.functions.calendar import month_start
+from salesmart.operators.joins import checked_broadcast_of_derived
 
 def _rev() -> F.Column:
     return F.col("line_revenue")
@@ -96,7 +97,8 @@ def gm_imputed_cogs(fact: DataFrame) -> DataFrame:
 
     The unit cost is the company's average (rounded to 12 places); other
     lines, negative revenue included, carry no cost. The per-company average
-    has one row per company and is joined back with a broadcast.
+    has one row per company; it is stored once and joined back with a
+    broadcast behind a row check (a shuffle join on company beyond it).
     """
     unit = _unit_cost_sums(fact).select(
         "company",
@@ -105,7 +107,7 @@ def gm_imputed_cogs(fact: DataFrame) -> DataFrame:
     e = (F.when(_rev() > 0, _cogs())
           .when((_rev() == 0) & (_qty() > 0), _qty() * F.col("_unit"))
           .otherwise(F.lit(0)))
-    joined = fact.join(F.broadcast(unit), "company", "left")
+    joined = fact.join(checked_broadcast_of_derived(unit), "company", "left")
     df = _monthly(joined, F.sum(e).alias("_cost"))
     return _ordered(df.select("company", "revenue_month", "total_revenue",
                               A.pct(A.diff(_total(), F.col("_cost")), _total()).alias("gm_percentage")))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from salesmart import config
 from salesmart.functions import amounts as A
+from salesmart.functions.hierarchy import is_known_company
 from salesmart.operators.hierarchy import attach_hierarchy
 from salesmart.operators.joins import bounded_broadcast
 from salesmart.sources.staging import Staging
@@ -37,12 +38,9 @@ ROLLUP_COLUMNS = (
 
 
 def priced_lines(line: DataFrame) -> DataFrame:
-    """Order lines with decimal price, quantity and their exact product."""
-    return line.select(
-        "company", "ordernum", "orderline", "partnum",
-        A.price("price").alias("price"),
-        A.quantity("orderqty").alias("orderqty"),
-    ).withColumn("line_revenue", A.line_revenue("price", "orderqty"))
+    """Rows with text price and orderqty parsed to decimals, plus their exact product."""
+    return line.withColumn("price", A.price("price")).withColumn(
+        "orderqty", A.quantity("orderqty")).withColumn("line_revenue", A.line_revenue("price", "orderqty"))
 
 
 def _customers_with_reps(staging: Staging, max_broadcast_rows: int) -> DataFrame:
@@ -69,8 +67,11 @@ def sales_rollup(staging: Staging, hierarchy: DataFrame | None = None,
     cust = _customers_with_reps(staging, max_broadcast_rows)
     orders = staging.header.select("company", "ordernum", "custnum").join(
         cust, ["company", "custnum"], "inner")
-    lines = attach_hierarchy(priced_lines(staging.line), hierarchy, "inner")
-    return lines.join(orders, ["company", "ordernum"], "inner").select(*ROLLUP_COLUMNS)
+    lines = staging.line.select("company", "ordernum", "orderline", "partnum", "price", "orderqty")
+    if hierarchy is None:
+        lines = lines.where(is_known_company("company"))
+    rows = priced_lines(lines.join(orders, ["company", "ordernum"], "inner"))
+    return attach_hierarchy(rows, hierarchy, "inner").select(*ROLLUP_COLUMNS)
 
 
 def fct_sales_transaction(staging: Staging, hierarchy: DataFrame | None = None,
@@ -84,14 +85,22 @@ def fct_sales_transaction(staging: Staging, hierarchy: DataFrame | None = None,
     """
     cust = _customers_with_reps(staging, max_broadcast_rows).drop("salesrep_name")
     orders = staging.header.select(
-        "company", "ordernum", "custnum", "orderdate",
-        A.price("cogs").alias("cogs"),
+        "company", "ordernum", "custnum", "orderdate", "cogs",
     ).join(cust, ["company", "custnum"], "left")
-    lines = attach_hierarchy(priced_lines(staging.line), hierarchy, "inner")
+    lines = staging.line.select("company", "ordernum", "orderline", "partnum", "price", "orderqty")
+    if hierarchy is None:
+        lines = lines.where(is_known_company("company"))
+    # Amounts are parsed and the hierarchy derived after the join, so the
+    # line shuffle carries the raw columns only and the work runs per
+    # reduce partition.
     fact = lines.join(orders, ["company", "ordernum"], "inner")
-    return fact.withColumn(
-        "salesrepcode", F.coalesce(F.col("salesrepcode"), F.lit(config.UNMAPPED))
-    ).select(*FACT_COLUMNS)
+    fact = fact.select(
+        "company", "ordernum", "orderline", "partnum", "orderdate", "custnum",
+        F.coalesce(F.col("salesrepcode"), F.lit(config.UNMAPPED)).alias("salesrepcode"),
+        A.price("price").alias("price"), A.quantity("orderqty").alias("orderqty"),
+        A.price("cogs").alias("cogs"),
+    ).withColumn("line_revenue", A.line_revenue("price", "orderqty"))
+    return attach_hierarchy(fact, hierarchy, "inner").select(*FACT_COLUMNS)
 
 
 def dim_customer(customer: DataFrame, hierarchy: DataFrame | None = None) -> DataFrame:

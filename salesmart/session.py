@@ -20,6 +20,10 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        # Broadcast only where an operator checked the size (operators.joins);
+        # file-size estimates would otherwise broadcast a large input that
+        # happens to compress well.
+        .config("spark.sql.autoBroadcastJoinThreshold", "-1")
         .config("spark.driver.memory", "8g")
         .config("spark.ui.showConsoleProgress", "false")
     )

@@ -41,6 +41,11 @@ def table_name_for(name: F.Column, prefix: str = "", extension: str = ".csv") ->
     return F.concat(F.lit(prefix), F.regexp_replace(F.lower(stem), "[^a-z0-9_]", "_"))
 
 
+def taken_lines(landing: DataFrame) -> DataFrame:
+    """The raw lines of the files a load takes, selected by name without a join."""
+    return landing.where(is_taken(F.col("file_name")))
+
+
 def ingest_manifest(landing: DataFrame, prefix: str = "") -> DataFrame:
     """The files a load takes and the staging table each one gets."""
     files = landing.select("file_name").distinct()
@@ -66,8 +71,7 @@ def headers(parsed: DataFrame) -> DataFrame:
 
 def ingest_header_schema(landing: DataFrame, prefix: str = "") -> DataFrame:
     """Staging schema per taken file: its header fields as text, then the load stamp."""
-    taken = ingest_manifest(landing, prefix).select("file_name")
-    h = headers(parsed_lines(landing.join(taken, "file_name", "left_semi")))
+    h = headers(parsed_lines(taken_lines(landing)))
     fields = h.select("file_name", "header_valid", F.posexplode("header").alias("_pos", "column_name")).select(
         "file_name", (F.col("_pos") + 1).cast("int").alias("ordinal"), "column_name",
         F.lit("string").alias("data_type"), F.col("header_valid").alias("valid"))
@@ -90,7 +94,7 @@ def file_checks(landing: DataFrame, prefix: str = "", max_length: int = config.M
     field count than the header, a field longer than max_length.
     """
     manifest = ingest_manifest(landing, prefix)
-    parsed = parsed_lines(landing.join(manifest.select("file_name"), "file_name", "left_semi"), delimiter)
+    parsed = parsed_lines(taken_lines(landing), delimiter)
     h = headers(parsed)
     data = parsed.where(F.col("line_no") > 1).join(
         bounded_broadcast(h.select("file_name", F.size("header").alias("_width"))), "file_name", "left")
@@ -120,7 +124,7 @@ def ingest_delimited(landing: DataFrame, prefix: str = "", max_length: int = con
                      delimiter: str = config.DEFAULT_DELIMITER) -> DataFrame:
     """Data fields of every loadable file, one row per line and header field, text kept exactly."""
     good = file_checks(landing, prefix, max_length, delimiter).where(F.col("error_message").isNull())
-    parsed = parsed_lines(landing.join(good.select("file_name"), "file_name", "left_semi"), delimiter)
+    parsed = parsed_lines(taken_lines(landing), delimiter)
     data = parsed.where(F.col("line_no") > 1).join(
         bounded_broadcast(good.select("file_name", "header")), "file_name")
     exploded = data.select("file_name", "line_no", "header", F.posexplode("fields").alias("_pos", "value"))
@@ -154,8 +158,7 @@ def landing_file_profile(landing: DataFrame, max_length: int = config.MAX_FIELD_
 def header_schema_check(landing: DataFrame,
                         registered: Mapping[str, Sequence[str]] = REGISTERED_COLUMNS) -> DataFrame:
     """Compare each taken file's header with the column list registered for its kind."""
-    taken = ingest_manifest(landing).select("file_name")
-    h = headers(parsed_lines(landing.join(taken, "file_name", "left_semi")))
+    h = headers(parsed_lines(taken_lines(landing)))
     kind = F.substring_index(F.col("file_name"), "_", 1)
     reg_rows = [(k, list(v)) for k, v in registered.items()]
     reg = h.sparkSession.createDataFrame(reg_rows, "kind string, expected array<string>")
