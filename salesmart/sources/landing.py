@@ -86,15 +86,20 @@ def _overlong(values: F.Column, max_length: int) -> F.Column:
 
 
 def file_checks(landing: DataFrame, prefix: str = "", max_length: int = config.MAX_FIELD_LENGTH,
-                delimiter: str = config.DEFAULT_DELIMITER) -> DataFrame:
+                delimiter: str = config.DEFAULT_DELIMITER, parsed: DataFrame | None = None) -> DataFrame:
     """Per taken file: its header, counts and the first reason it cannot load (NULL if it can).
 
     Reasons are checked in this order: a table name shared with another
     taken file, an empty or repeated header name, a data row with another
     field count than the header, a field longer than max_length.
+
+    `parsed` may pass the taken files' lines already parsed (as by
+    parsed_lines; `_raw` is needed on header lines only), so a load job
+    parses the text once for its checks and its writes.
     """
     manifest = ingest_manifest(landing, prefix)
-    parsed = parsed_lines(taken_lines(landing), delimiter)
+    if parsed is None:
+        parsed = parsed_lines(taken_lines(landing), delimiter)
     h = headers(parsed)
     data = parsed.where(F.col("line_no") > 1).join(
         bounded_broadcast(h.select("file_name", F.size("header").alias("_width"))), "file_name", "left")
