@@ -224,8 +224,8 @@ def validation_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     staging = read_staging(spark, folder)
-    return V.source_reconciliation(S.priced_lines(staging.line), S.fct_sales_transaction(staging),
-                                   S.sales_rollup(staging))
+    fact, rollup = S.fact_and_rollup(staging)
+    return V.source_reconciliation(S.priced_lines(staging.line), fact, rollup)
 
 
 # ---- data quality -------------------------------------------------------------------------

@@ -208,3 +208,11 @@ def test_source_reconciliation_exposes_drops(st, fact):
     assert by_stage["source"] == (10, Decimal("402"))
     assert by_stage["fact"] == (9, Decimal("395"))
     assert by_stage["rollup"] == (8, Decimal("350"))
+
+
+def test_fact_and_rollup_from_one_join_equal_the_separate_builds(st):
+    fact, rollup = S.fact_and_rollup(st)
+    assert sorted(map(tuple, fact.collect())) == sorted(map(tuple, S.fct_sales_transaction(st).collect()))
+    assert sorted(map(tuple, rollup.collect())) == sorted(map(tuple, S.sales_rollup(st).collect()))
+    assert fact.columns == S.fct_sales_transaction(st).columns
+    assert rollup.columns == S.sales_rollup(st).columns
