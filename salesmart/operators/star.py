@@ -103,14 +103,12 @@ def fct_sales_transaction(staging: Staging, hierarchy: DataFrame | None = None,
     return attach_hierarchy(fact, hierarchy, "inner").select(*FACT_COLUMNS)
 
 
-def fact_and_rollup(staging: Staging, max_broadcast_rows: int = config.MAX_BROADCAST_ROWS
-                    ) -> tuple[DataFrame, DataFrame]:
-    """The fact and the sales rollup derived from one join of lines to orders.
+def lines_with_orders(staging: Staging, max_broadcast_rows: int = config.MAX_BROADCAST_ROWS) -> DataFrame:
+    """The fact's joined rows with the rep name and a `_known_customer` flag.
 
-    The rollup is the fact's rows whose customer matched: both take the
-    same header, rep fan-out and hierarchy, and differ only in the inner
-    customer join. Built from one frame, a query that reads both lets
-    Spark reuse the shuffles instead of running the joins twice.
+    The fact is these rows; the sales rollup is the rows whose customer
+    matched, since both take the same header, rep fan-out and hierarchy and
+    differ only in the inner customer join.
     """
     cust = _customers_with_reps(staging, max_broadcast_rows).withColumn("_known_customer", F.lit(True))
     orders = staging.header.select("company", "ordernum", "custnum", "orderdate", "cogs").join(
@@ -118,7 +116,13 @@ def fact_and_rollup(staging: Staging, max_broadcast_rows: int = config.MAX_BROAD
     lines = staging.line.select("company", "ordernum", "orderline", "partnum", "price", "orderqty")
     lines = lines.where(is_known_company("company"))
     joined = priced_lines(lines.join(orders, ["company", "ordernum"], "inner"))
-    joined = attach_hierarchy(joined.withColumn("cogs", A.price("cogs")), None, "inner")
+    return attach_hierarchy(joined.withColumn("cogs", A.price("cogs")), None, "inner")
+
+
+def fact_and_rollup(staging: Staging, max_broadcast_rows: int = config.MAX_BROADCAST_ROWS
+                    ) -> tuple[DataFrame, DataFrame]:
+    """The fact and the sales rollup, both derived from lines_with_orders."""
+    joined = lines_with_orders(staging, max_broadcast_rows)
     fact = joined.withColumn(
         "salesrepcode", F.coalesce(F.col("salesrepcode"), F.lit(config.UNMAPPED))).select(*FACT_COLUMNS)
     rollup = joined.where(F.col("_known_customer")).select(*ROLLUP_COLUMNS)

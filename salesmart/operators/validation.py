@@ -126,19 +126,40 @@ def validation_diff(actual: DataFrame, expected: DataFrame,
     )
 
 
-def source_reconciliation(source_lines: DataFrame, fact: DataFrame, rollup: DataFrame) -> DataFrame:
-    """Row counts and revenue per company and stage, with deltas against the source lines.
+def stage_totals(df: DataFrame, name: str) -> DataFrame:
+    """Rows and revenue per company for one stage; NULL company is its own group."""
+    return df.groupBy("company").agg(
+        F.count(F.lit(1)).alias("row_count"), A.total("line_revenue").alias("revenue"),
+    ).select("company", F.lit(name).alias("stage"), "row_count", "revenue")
 
-    `source_lines` are priced order lines. Every company seen in any stage
-    gets a row for each stage; a stage without rows shows 0 rows and NULL
-    revenue. NULL company is its own group.
+
+def fact_and_rollup_totals(joined: DataFrame, matched: str = "_known_customer") -> DataFrame:
+    """The fact and rollup stage totals in one aggregation over the fact's joined rows.
+
+    The rollup keeps exactly the rows whose customer matched, so both stages
+    come from one pass: all rows for the fact, matched rows for the rollup.
     """
-    def stage(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy("company").agg(
-            F.count(F.lit(1)).alias("row_count"), A.total("line_revenue").alias("revenue"),
-        ).withColumn("stage", F.lit(name))
+    hit = F.coalesce(F.col(matched), F.lit(False))
+    per_company = joined.groupBy("company").agg(
+        F.count(F.lit(1)).alias("_fact_rows"), A.total("line_revenue").alias("_fact_rev"),
+        F.count(F.when(hit, F.lit(1))).alias("_rollup_rows"),
+        A.total(F.when(hit, F.col("line_revenue"))).alias("_rollup_rev"),
+    )
+    fact = per_company.select("company", F.lit("fact").alias("stage"),
+                              F.col("_fact_rows").alias("row_count"), F.col("_fact_rev").alias("revenue"))
+    rollup = per_company.where(F.col("_rollup_rows") > 0).select(
+        "company", F.lit("rollup").alias("stage"),
+        F.col("_rollup_rows").alias("row_count"), F.col("_rollup_rev").alias("revenue"))
+    return fact.unionByName(rollup)
+
+
+def reconcile_stage_totals(stats: DataFrame) -> DataFrame:
+    """Fill every (company, stage) pair and add deltas against the source stage.
 
-    stats = stage(source_lines, "source").unionByName(stage(fact, "fact")).unionByName(stage(rollup, "rollup"))
+    `stats` holds (company, stage, row_count, revenue) for the stages
+    'source', 'fact' and 'rollup'. A stage without rows for a company shows
+    0 rows and NULL revenue.
+    """
     companies = stats.select("company").distinct()
     grid = companies.select("company", F.explode(F.array(*[F.lit(s) for s in ("source", "fact", "rollup")])).alias("stage"))
     s = stats.alias("s")
@@ -156,3 +177,15 @@ def source_reconciliation(source_lines: DataFrame, fact: DataFrame, rollup: Data
         (F.col("row_count") - F.col("src_rows")).cast("bigint").alias("row_delta"),
         A.diff(F.col("revenue"), F.col("src_revenue")).cast(config.TOTAL).alias("revenue_delta"),
     )
+
+
+def source_reconciliation(source_lines: DataFrame, fact: DataFrame, rollup: DataFrame) -> DataFrame:
+    """Row counts and revenue per company and stage, with deltas against the source lines.
+
+    `source_lines` are priced order lines. Every company seen in any stage
+    gets a row for each stage; a stage without rows shows 0 rows and NULL
+    revenue. NULL company is its own group.
+    """
+    stats = (stage_totals(source_lines, "source").unionByName(stage_totals(fact, "fact"))
+             .unionByName(stage_totals(rollup, "rollup")))
+    return reconcile_stage_totals(stats)

@@ -223,9 +223,11 @@ def validation_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Source, fact and rollup totals; fact and rollup come from one join and one aggregation."""
     staging = read_staging(spark, folder)
-    fact, rollup = S.fact_and_rollup(staging)
-    return V.source_reconciliation(S.priced_lines(staging.line), fact, rollup)
+    stats = V.stage_totals(S.priced_lines(staging.line), "source").unionByName(
+        V.fact_and_rollup_totals(S.lines_with_orders(staging)))
+    return V.reconcile_stage_totals(stats)
 
 
 # ---- data quality -------------------------------------------------------------------------

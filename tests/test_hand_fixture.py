@@ -216,3 +216,12 @@ def test_fact_and_rollup_from_one_join_equal_the_separate_builds(st):
     assert sorted(map(tuple, rollup.collect())) == sorted(map(tuple, S.sales_rollup(st).collect()))
     assert fact.columns == S.fct_sales_transaction(st).columns
     assert rollup.columns == S.sales_rollup(st).columns
+
+
+def test_reconciliation_from_one_join_equals_the_three_frame_form(st):
+    fact, rollup = S.fct_sales_transaction(st), S.sales_rollup(st)
+    want = V.source_reconciliation(S.priced_lines(st.line), fact, rollup)
+    stats = V.stage_totals(S.priced_lines(st.line), "source").unionByName(
+        V.fact_and_rollup_totals(S.lines_with_orders(st)))
+    got = V.reconcile_stage_totals(stats)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
