@@ -92,11 +92,13 @@ def publish_fact_partitioned(wh: Warehouse, fact: DataFrame, name: str = FACT_BY
     """Write the fact laid out by company and 'yyyy-MM' order month; report rows per partition.
 
     Monthly reports filtering on company or month then read only the
-    matching folders. Rows are clustered by the partition columns first, so
-    each task writes few files even when one company holds most rows.
+    matching folders. Rows are range-clustered by the partition columns, so
+    each task writes few files; the order number as a trailing range key
+    lets a company-month that holds a large share of all rows spread over
+    several tasks instead of one.
     """
     laid = fact.withColumn("revenue_month", month_label("orderdate"))
-    laid = laid.repartitionByRange("company", "revenue_month")
+    laid = laid.repartitionByRange("company", "revenue_month", "ordernum")
     wh.overwrite(laid, name, partition_by=("company", "revenue_month"))
     back = wh.read(name)
     return back.groupBy("company", "revenue_month").agg(
