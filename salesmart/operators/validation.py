@@ -46,6 +46,29 @@ def gm_order_capped(caps: DataFrame) -> DataFrame:
     )
 
 
+def gm_month_over_month(monthly: DataFrame) -> DataFrame:
+    """Each company-month of the order-capped margin beside the previous calendar month.
+
+    `monthly` is the output of gm_order_capped. The previous figures and the
+    changes are NULL when the calendar month before has no orders, and for
+    the NULL-date group. Both sides are monthly aggregates, so the self-join
+    is small whatever the size of the fact.
+    """
+    first_day = F.to_date(F.concat(F.col("revenue_month"), F.lit("-01")))
+    cur = monthly.withColumn("_prev_month", F.date_format(F.add_months(first_day, -1), "yyyy-MM"))
+    prev = monthly.select(
+        F.col("company").alias("_p_company"), F.col("revenue_month").alias("_p_month"),
+        F.col("total_revenue").alias("prev_total_revenue"), F.col("gm_percentage").alias("prev_gm_percentage"))
+    j = cur.join(prev, cur["company"].eqNullSafe(prev["_p_company"]) & (cur["_prev_month"] == prev["_p_month"]),
+                 "left")
+    return j.select(
+        "company", "revenue_month", "total_revenue", "gm_percentage",
+        "prev_total_revenue", "prev_gm_percentage",
+        A.diff(F.col("total_revenue"), F.col("prev_total_revenue")).cast(config.TOTAL).alias("revenue_change"),
+        (F.col("gm_percentage") - F.col("prev_gm_percentage")).cast("decimal(33,3)").alias("gm_change"),
+    )
+
+
 def company_rank(company_order: Sequence[str]) -> F.Column:
     """Position of the company in the priority list; unlisted companies share the last rank."""
     rank = F.lit(len(company_order) + 1)

@@ -96,6 +96,10 @@ def gm_order_capped(spark: SparkSession, folder: str) -> DataFrame:
     return V.gm_order_capped(V.order_caps(_fact(spark, folder)))
 
 
+def gm_month_over_month(spark: SparkSession, folder: str) -> DataFrame:
+    return V.gm_month_over_month(V.gm_order_capped(V.order_caps(_fact(spark, folder))))
+
+
 def validation_view(spark: SparkSession, folder: str) -> DataFrame:
     return V.validation_view(_fact(spark, folder))
 

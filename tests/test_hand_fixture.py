@@ -225,3 +225,23 @@ def test_reconciliation_from_one_join_equals_the_three_frame_form(st):
         V.fact_and_rollup_totals(S.lines_with_orders(st)))
     got = V.reconcile_stage_totals(stats)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_month_over_month_matches_brute_force(fact):
+    monthly = V.gm_order_capped(V.order_caps(fact))
+    rows = {(r.company, r.revenue_month): r for r in monthly.collect()}
+
+    def previous(label):
+        if label is None:
+            return None
+        y, m = map(int, label.split("-"))
+        return f"{y - 1}-12" if m == 1 else f"{y}-{m - 1:02d}"
+
+    got = V.gm_month_over_month(monthly).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        p = rows.get((r.company, previous(r.revenue_month)))
+        assert r.prev_total_revenue == (p.total_revenue if p else None)
+        assert r.prev_gm_percentage == (p.gm_percentage if p else None)
+        want_change = r.total_revenue - p.total_revenue if p and p.total_revenue is not None and r.total_revenue is not None else None
+        assert r.revenue_change == want_change
