@@ -16,7 +16,9 @@ PIECE_BYTES = 8 << 20
 def pieces(batches: Iterator[pa.RecordBatch], text: int, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in slices with at most `limit` bytes of text each; a longer text is a slice of its own."""
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+        column = batch.column(text)
+        measure = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
+        sizes = pc.fill_null(measure(column), 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(sizes, dtype=np.int64)
         start = 0
         while start < len(ends):

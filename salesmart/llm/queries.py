@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import contamination, repeats, shards, token_counts, token_files, toxicity
+from salesmart.llm import contamination, licenses, pieces, quality, repeats, shards, similarity, token_counts, token_files, toxicity, warc
 
 CONTEXT_TOKENS = 1024
 TOXIC_SCORE = 0.7
@@ -66,3 +66,43 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     classifier = toxicity.train(documents, table(spark, folder, "labels").where(~held_out))
     return toxicity.score(documents, classifier).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule statistics of every document, and whether rules and isolation forest keep it."""
+    documents = _texts(spark, folder)
+    forest, threshold = quality.fit(documents, table(spark, folder, "labels"))
+    judged = quality.judge(quality.rule_statistics(documents), forest, threshold)
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        quality.fails_rules().alias("base_failed"), "kept", "anomaly")
+
+
+def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as WARC archives and list the records read back from them."""
+    target = shards.new_folder(spark, "archives")
+    warc.write_archives(table(spark, folder, "pages"), target)
+    return warc.read_archives(spark, target).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as SentencePiece ids, and whether they decode to the text again."""
+    model = tokenizer_path("piece_bpe_32k.model")
+    decoded = pieces.decode(pieces.encode(_texts(spark, folder), model), model)
+    return decoded.select(
+        "doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids",
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their five-word shingles."""
+    return similarity.similar_groups(_texts(spark, folder))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The license that each document states best, if any, and all that it states."""
+    found = licenses.find_licenses(_texts(spark, folder))
+    best = F.try_element_at("licenses", F.lit(1))
+    return found.select("doc_id", best["name"].alias("license"), best["coverage"].alias("coverage"),
+                        best["first"].alias("first_word"), F.transform("licenses", lambda x: x["name"]).alias("all_licenses"))

@@ -11,15 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.columns import add_columns
-from salesmart.llm.words import ALPHANUMERIC, Words, find_words, ranges
+from salesmart.llm.words import ALPHANUMERIC, Words, find_words, ranges, word_hashes
 
-BUCKETS = 1 << 18
-DIMENSIONS = 8
+BUCKETS = 1 << 19
+DIMENSIONS = 4
 GRAMS = (3, 4, 5)
 #: Words averaged at once. A text scores as its worst stretch, so that length doesn't hide an insult.
-STRETCH = 16
-#: Labelled documents of each class that the classifier learns from.
-SAMPLE_PER_CLASS = 3000
+STRETCH = 8
+#: Most labelled documents of each class that the classifier learns from.
+SAMPLE_PER_CLASS = 5000
+#: Weight of the clean class as a whole; above one half, since a wrong rejection costs a good document.
+CLEAN_WEIGHT = 0.6
+_GAP = pa.scalar(b" ", pa.large_binary()), pa.scalar(b"", pa.large_binary())
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -36,18 +39,20 @@ class Classifier:
     bias: float
 
     @classmethod
-    def fit(cls, texts: pa.Array, toxic: np.ndarray, epochs: int = 150, rate: float = 0.05, seed: int = 7) -> "Classifier":
+    def fit(cls, texts: pa.Array, toxic: np.ndarray, epochs: int = 80, rate: float = 0.25, seed: int = 7) -> "Classifier":
         """Learn embeddings and output layer together, by Adam on the cross-entropy of each text's worst stretch.
 
         For the first third of the epochs every stretch counts with its text's label, which
         finds the words that tell the classes apart.
         """
         words = _words(texts)
-        grams, count = _grams(words)
+        _, sample, word = np.unique(word_hashes(words), return_index=True, return_inverse=True)
+        grams, count = _grams(Words(words.data, words.start[sample], words.end[sample], np.array([0, len(sample)])))
         stretch_of, text_of = _stretches(words)
-        sizes = np.bincount(stretch_of, minlength=len(text_of)).astype(np.float32)
+        stretch_starts = np.flatnonzero(np.r_[True, np.diff(stretch_of) != 0]) if len(word) else np.zeros(0, np.int64)
+        sizes = np.diff(np.r_[stretch_starts, len(word)]).astype(np.float32)
         label = toxic.astype(np.float32)[text_of]
-        weigh = np.where(toxic, 0.5 / max(1, toxic.sum()), 0.5 / max(1, (~toxic).sum())).astype(np.float32)
+        weigh = np.where(toxic, (1 - CLEAN_WEIGHT) / max(1, toxic.sum()), CLEAN_WEIGHT / max(1, (~toxic).sum())).astype(np.float32)
         share = weigh[text_of] / np.bincount(text_of, minlength=len(toxic))[text_of]
         text_starts = np.flatnonzero(np.r_[True, np.diff(text_of) != 0]) if len(text_of) else np.zeros(0, np.int64)
         random = np.random.default_rng(seed)
@@ -58,12 +63,12 @@ class Classifier:
         for epoch in range(epochs if len(text_of) else 0):
             worth = made.embeddings @ made.weights
             word_worth = np.add.reduceat(worth[grams], starts) / count
-            logit = np.bincount(stretch_of, word_worth, len(text_of)) / sizes + made.bias
+            logit = np.add.reduceat(word_worth[word], stretch_starts) / sizes + made.bias
             slope = (1 / (1 + np.exp(-logit)) - label) * share
             if epoch >= epochs // 3:
                 worst = np.repeat(np.maximum.reduceat(logit, text_starts), np.diff(np.r_[text_starts, len(logit)]))
                 slope = np.where(logit == worst, slope / share * weigh[text_of], 0)
-            per_word = (slope / sizes)[stretch_of] / count
+            per_word = np.bincount(word, (slope / sizes)[stretch_of], len(count)) / count
             pull = np.bincount(grams, np.repeat(per_word, count), BUCKETS).astype(np.float32)
             slopes = (pull[:, None] * made.weights + 1e-7 * made.embeddings, pull @ made.embeddings, np.array([slope.sum()], np.float32))
             steps = []
@@ -105,7 +110,7 @@ class Scorer:
 
 def _words(texts: pa.Array) -> Words:
     """Words of letters and digits, with a byte between any two texts."""
-    parted = pc.binary_join_element_wise(pc.fill_null(texts.cast(pa.large_binary()), b""), b" ", b"")
+    parted = pc.binary_join_element_wise(pc.fill_null(texts.cast(pa.large_binary()), b""), *_GAP)
     return find_words(parted, ALPHANUMERIC, lower=True)
 
 
@@ -130,7 +135,7 @@ def _grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _bucket(x: np.ndarray) -> np.ndarray:
-    return (x * _SPREAD >> np.uint64(64 - 18)).astype(np.int32)
+    return (x * _SPREAD >> np.uint64(64 - 19)).astype(np.int32)
 
 
 def _stretches(words: Words) -> tuple[np.ndarray, np.ndarray]:
