@@ -20,7 +20,7 @@ WINDOW = 13
 #: Words whose fingerprint picks a window's bucket.
 MINIMISER = 3
 #: Text of the documents for each bucket; a bucket's task holds about ten times as much.
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 8 << 20
 _LAST = (1 << 63) - 1
 _RUN = np.dtype([("id", "<i8"), ("copy", "<i4"), ("first", "<i4"), ("words", "<i4")])
 _SECOND_BASE = 0xA0761D6478BD642F
