@@ -27,6 +27,8 @@ SHINGLE = 5
 PERCENT = 80
 #: Occurrences from which on a shingle counts as frequent, and how many of the most frequent are told apart.
 FREQUENT, MOST_FREQUENT = 100, 500_000
+#: Bits by which documents are picked when read again.
+ID_BITS = 1 << 23
 _LATER = np.uint64(1 << 63)
 
 
@@ -35,7 +37,7 @@ def similar_groups(documents: DataFrame, id: str = "doc_id", text: str = "text")
 
     A document's set holds its distinct runs of five words, without ASCII case; a text of fewer words is one shingle.
     Two documents link when they share at least 80 % of the union of their sets. Texts without words have an
-    empty set and link with nothing. A null id is never the smallest; a group without any id has a null component.
+    empty set and link with nothing. A document with a null id has a null component and links with nothing.
 
     Sets are told apart by 64-bit fingerprints. Only the order of the shingles, never a result,
     depends on which of them are known to be frequent.
@@ -45,25 +47,21 @@ def similar_groups(documents: DataFrame, id: str = "doc_id", text: str = "text")
     source = documents.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
     frequent = spark.sparkContext.broadcast(_frequent_shingles(source))
     sets = _stored(source.mapInArrow(
-        lambda batches: _sets(batches, frequent.value, whole=False),
+        lambda batches: _sets(batches, frequent.value),
         "id long, set long, n long, shingles array<long>"), folder, "sets")
 
-    listed = _stored(_shared_lists(sets), folder, "lists")
-    hubs = _central_neighbours(listed)
-    members = sets.join(listed.select("set").distinct(), "set", "left_semi").groupBy("set").agg(F.min("id").alias("id"))
-    whole = _stored(
-        source.join(members.select("id"), "id", "left_semi").mapInArrow(
-            lambda batches: _sets(batches, frequent.value, whole=True), "id long, set long, n long, shingles array<long>")
-        .select("set", "n", "shingles").dropDuplicates(["set"]), folder, "whole")
-    near = _linked(hubs, whole).checkpoint()
-    further = _linked(_pairs_between_groups(listed, near), whole)
+    listed = _stored(_shared_lists(sets.where("id is not null")), folder, "lists")
+    hubs = _stored(_central_neighbours(listed), folder, "hubs")
+    near = _linked(hubs, _whole_sets(source, sets, hubs, frequent)).checkpoint()
+    between = _stored(_pairs_between_groups(listed, near), folder, "between")
+    further = _linked(between, _whole_sets(source, sets, between, frequent))
     groups = connected(near.unionByName(further))
 
     labelled = sets.select("id", "set", "n").join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
     smallest = labelled.where("n > 0").groupBy("group").agg(F.min("id").alias("smallest"))
     return labelled.join(smallest, "group", "left").select(
         F.col("id").alias(id), F.col("n").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.col("smallest")).otherwise(F.col("id")).alias("component_id"))
+        F.when((F.col("n") > 0) & F.col("id").isNotNull(), F.col("smallest")).otherwise(F.col("id")).alias("component_id"))
 
 
 def one_of_each_group(documents: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -108,7 +106,7 @@ def _frequent_shingles(documents: DataFrame) -> np.ndarray:
     return np.sort(top.toArrow().column(0).to_numpy().view(np.uint64))
 
 
-def _sets(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, whole: bool) -> Iterator[pa.RecordBatch]:
+def _sets(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, whole: bool = False) -> Iterator[pa.RecordBatch]:
     """Each document's set: fingerprint, size, and its shingles in order, or the first of them.
 
     Of equal sets that a task meets, only the first brings its shingles.
@@ -131,7 +129,8 @@ def _sets(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, whole: bool)
         sums = np.r_[np.uint64(0), np.cumsum(mixed ^ (mixed >> np.uint64(32)), dtype=np.uint64)]
         ends = np.cumsum(n)
         name = (sums[ends] - sums[ends - n]).view(np.int64)
-        fresh = np.array([x not in met and not met.add(x) for x in name.tolist()], bool)
+        named = piece.column(0).is_valid().to_pylist()
+        fresh = np.array([whole or v and x not in met and not met.add(x) for x, v in zip(name.tolist(), named)], bool)
         taken = np.where(fresh, n if whole else np.where(n > 3, n - -(-n * PERCENT // 100) + 1, 0), 0)
         place = np.arange(len(keys)) - np.repeat(ends - n, n)
         first = keys[place < np.repeat(taken, n)]
@@ -155,7 +154,41 @@ def _central_neighbours(listed: DataFrame) -> DataFrame:
     led = listed.join(weight, "set").withColumn("hub", F.max(F.struct("weight", "set")).over(together)["set"])
     votes = led.where("hub <> set").groupBy("set", "hub").agg(F.count(F.lit(1)).alias("votes"))
     best = votes.groupBy("set").agg(F.max(F.struct("votes", "hub")).alias("best"))
-    return best.select(F.col("set").alias("a"), F.col("best.hub").alias("b"))
+    pairs = best.select(F.col("set").alias("a"), F.col("best.hub").alias("b"))
+    one, two = listed.select("shingle", F.col("set").alias("a"), "n"), listed.select("shingle", F.col("set").alias("b"), F.col("n").alias("m"))
+    return _may_link(pairs.join(one, "a").join(two, ["shingle", "b"]).where(_sizes_fit(F.col("n"), F.col("m"))))
+
+
+def _may_link(shared: DataFrame) -> DataFrame:
+    """Pairs `a`, `b` that may still link, from a row for each listed shingle that they share; `n` and `m` are their sizes.
+
+    Of the set whose listed shingles end first, all that the other one shares are among these; the rest
+    of its shingles is the most that can still be shared.
+    """
+    met = shared.groupBy("a", "b").agg(F.count(F.lit(1)).alias("met"), F.first("n").alias("n"), F.first("m").alias("m"))
+    most = F.col("met") + F.ceil(F.greatest("n", "m") * PERCENT / 100) - 1
+    return met.where((100 + PERCENT) * most >= PERCENT * (F.col("n") + F.col("m"))).select("a", "b")
+
+
+def _whole_sets(documents: DataFrame, sets: DataFrame, pairs: DataFrame, frequent) -> DataFrame:
+    """All shingles of the sets in some pairs: `set`, `n`, `shingles`.
+
+    They are made anew from one document each. A bit for every remainder of the wanted ids lets tasks
+    leave out most other documents as they read; a join then leaves out the rest.
+    """
+    wanted = pairs.select(F.col("a").alias("set")).unionByName(pairs.select(F.col("b").alias("set"))).distinct()
+    members = sets.select("id", "set").join(wanted, "set", "left_semi").groupBy("set").agg(F.min("id").alias("id"))
+    bits = np.zeros(ID_BITS, bool)
+    bits[members.select(F.pmod("id", F.lit(ID_BITS)).cast("int").alias("bit")).distinct().toArrow().column(0).to_numpy()] = True
+    shared = documents.sparkSession.sparkContext.broadcast(np.packbits(bits))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.unpackbits(shared.value).view(bool)
+        chosen = (b.filter(pa.array(bits[b.column(0).to_numpy() % ID_BITS])) for b in batches)
+        yield from _sets(chosen, frequent.value, whole=True)
+
+    read_again = documents.where("id is not null").mapInArrow(read, "id long, set long, n long, shingles array<long>")
+    return read_again.join(members, ["id", "set"], "left_semi").select("set", "n", "shingles")
 
 
 def _sizes_fit(n: Column, m: Column) -> Column:
@@ -177,12 +210,9 @@ def _pairs_between_groups(listed: DataFrame, near: DataFrame) -> DataFrame:
     pairs = outside.join(grouped.alias("y"), (
         (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.group") != F.col("y.group"))
         & ((F.col("y.group") == F.col("y.main")) | (F.col("x.set") < F.col("y.set"))) & _sizes_fit(F.col("x.n"), F.col("y.n"))))
-    met = pairs.groupBy(F.greatest("x.set", "y.set").alias("a"), F.least("x.set", "y.set").alias("b")).agg(
-        F.count(F.lit(1)).alias("met"), F.first(F.greatest("x.n", "y.n")).alias("n"), F.first(F.least("x.n", "y.n")).alias("m"))
-    # Of the set whose listed shingles end first, all that the other one shares are among those met; the rest
-    # of its shingles is the most that can still be shared.
-    most = F.col("met") + F.ceil(F.col("n") * PERCENT / 100) - 1
-    return met.where((100 + PERCENT) * most >= PERCENT * (F.col("n") + F.col("m"))).select("a", "b")
+    return _may_link(pairs.select(
+        F.greatest("x.set", "y.set").alias("a"), F.least("x.set", "y.set").alias("b"),
+        F.greatest("x.n", "y.n").alias("n"), F.least("x.n", "y.n").alias("m")))
 
 
 def _linked(pairs: DataFrame, whole: DataFrame) -> DataFrame:
