@@ -73,7 +73,8 @@ def _memo(name: str, content: bytes, result: Callable[[list[int]], Any]) -> Pret
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_proto=content)
-        return PretokenMemo(lambda text: result(model.encode(text)), adds_space=True)
+        lone_space = [model.piece_to_id("▁")]
+        return PretokenMemo(lambda text: result(model.encode(text) if text else lone_space), adds_space=True)
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     import tokenizers
 
