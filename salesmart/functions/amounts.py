@@ -7,6 +7,8 @@ places. Ratios are computed from exact decimal sums.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -14,6 +16,7 @@ from pyspark.sql.types import DecimalType
 from salesmart import config
 
 DIFF_OPERAND = DecimalType(36, 8)
+WHOLE_OPERAND = "decimal(26,8)"
 
 
 def as_col(c: Column | str) -> Column:
@@ -55,12 +58,19 @@ def pct(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double")) * F.lit(100.0)
 
 
-def pct_rounded(numerator: Column, denominator: Column, places: int = 3) -> Column:
-    """Exact decimal percentage rounded half away from zero to `places`.
+def pct_exact(numerator: Column, denominator: Column) -> Column:
+    """numerator / denominator x 100, divided as decimals and then given as a double."""
+    return F.try_divide(numerator.cast("decimal(28,10)") * F.lit(100), denominator.cast(WHOLE_OPERAND)).cast("double")
+
+
+def pct_rounded(numerator: Column, denominator: Column) -> Column:
+    """Exact percentage, rounded once to three places, half away from zero.
 
-    Both operands are narrowed to DECIMAL(30,8), which leaves Spark eight
-    decimal places in the quotient before the final rounding.
+    Whole-number division decides the last place: a decimal quotient would
+    already be rounded before it is rounded to three places.
     """
-    num = (numerator.cast(config.RATIO_OPERAND) * F.lit(100)).cast(config.RATIO_OPERAND)
-    den = denominator.cast(config.RATIO_OPERAND)
-    return F.round(F.try_divide(num, den), places).cast(config.PERCENT_3)
+    num, den = numerator.cast(WHOLE_OPERAND), denominator.cast(WHOLE_OPERAND)
+    divisor = F.nullif(F.abs(den) * F.lit(2), F.lit(0))
+    doubled = F.abs(num) * F.lit(200_000) + F.abs(den)
+    thousandths = ((doubled - doubled % divisor) / divisor).cast("decimal(29,0)")
+    return (F.when((num < 0) != (den < 0), -thousandths).otherwise(thousandths) * F.lit(Decimal("0.001"))).cast(config.PERCENT_3)

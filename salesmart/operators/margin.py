@@ -72,7 +72,7 @@ def gm_actual_vs_adjusted(fact: DataFrame, cost_ratio: Decimal = config.DEFAULT_
     return _ordered(df.select(
         "company", "revenue_month", "total_revenue",
         A.pct(F.col("_actual"), _total()).alias("actual_gm_percentage"),
-        A.pct(F.col("_adjusted"), _total()).alias("adjusted_gm_percentage"),
+        A.pct_exact(F.col("_adjusted"), _total()).alias("adjusted_gm_percentage"),
     ))
 
 
@@ -132,10 +132,10 @@ def gm_residual(fact: DataFrame) -> DataFrame:
     """SUM(rev - qty x round(rev / qty, 12)) over lines with a non-zero quantity.
 
     An amount, not a percentage: zero apart from the rounding of the unit
-    price. The unit price is held as DECIMAL(24,12) and the quantity as
-    DECIMAL(12,4) so that their product keeps all sixteen places.
+    price. The unit price is held as DECIMAL(23,12) and the quantity as
+    DECIMAL(14,4) so that their product keeps all sixteen places.
     """
-    unit = F.round(F.try_divide(_rev(), _qty()), 12).cast("decimal(24,12)")
-    term = F.when(_qty().isNotNull() & (_qty() != 0), _rev() - _qty().cast("decimal(12,4)") * unit)
+    unit = F.round(F.try_divide(_rev(), _qty()), 12).cast("decimal(23,12)")
+    term = F.when(_qty().isNotNull() & (_qty() != 0), _rev() - _qty().cast("decimal(14,4)") * unit)
     df = _monthly(fact, F.sum(term).cast("decimal(38,12)").alias("gross_margin"))
     return _ordered(df.select("company", "revenue_month", "total_revenue", "gross_margin"))

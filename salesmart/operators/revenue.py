@@ -161,8 +161,9 @@ def approx_distinct_customers_monthly(header: DataFrame, lg_config_k: int = 14)
     A DataSketches HLL sketch per group (lgConfigK=14, about 0.8% relative
     error) is merged map-side, so a hot company costs no more memory than a
     small one. Below about 1,500 customers the sketch still holds the hashed
-    keys themselves, which makes small counts exact.
+    keys themselves, which makes small counts exact. The sketch passes over empty
+    texts, so every number gets a character in front.
     """
     rows = header.where(F.col("orderdate").isNotNull() & F.col("custnum").isNotNull())
     return rows.groupBy("company", month_start("orderdate").alias("order_month")).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("custnum", lg_config_k)).cast("double").alias("approx_customers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "custnum"), lg_config_k)).cast("double").alias("approx_customers"))

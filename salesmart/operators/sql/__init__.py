@@ -1,20 +1,14 @@
 """Reference SQL (DuckDB dialect) stating what each query returns.
 
 Each file is one query over the staging tables registered as views under
-their own names. The shared definitions company_hierarchy,
-fct_sales_transaction and sales_rollup are prepended as common table
-expressions, so a file may read them like tables. These statements are used
-by the tests to check the Spark operators; they are not executed by the
-library itself.
+their own names. The tests compare the Spark operators with these statements;
+the library itself doesn't execute them.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-SHARED = ("company_hierarchy", "fct_sales_transaction", "sales_rollup")
-
-
 def _text(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8").strip().rstrip(";")
 
@@ -24,18 +18,9 @@ def available() -> list[str]:
                   if p.name.endswith(".sql") and not p.name.startswith("_"))
 
 
-def _body(name: str) -> str:
-    """The statement without its leading comment lines."""
+def reference_sql(name: str) -> str:
+    """The statement for query `name`, without its leading comment lines."""
     lines = _text(name).splitlines()
     while lines and lines[0].lstrip().startswith("--"):
         lines.pop(0)
     return "\n".join(lines)
-
-
-def reference_sql(name: str) -> str:
-    """The full statement for query `name`, shared definitions included."""
-    ctes = ",\n".join(f"{s} AS (\n{_body(s)}\n)" for s in SHARED)
-    body = _body(name)
-    if body[:5].upper() == "WITH ":
-        return f"WITH {ctes},\n{body[5:]}"
-    return f"WITH {ctes}\n{body}"

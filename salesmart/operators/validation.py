@@ -42,7 +42,7 @@ def gm_order_capped(caps: DataFrame) -> DataFrame:
     )
     return monthly.select(
         "company", "revenue_month", "total_revenue",
-        A.pct_rounded(A.diff(_total(), F.col("_cost")), _total(), 3).alias("gm_percentage"),
+        A.pct_rounded(A.diff(_total(), F.col("_cost")), _total()).alias("gm_percentage"),
     )
 
 
@@ -133,7 +133,7 @@ def validation_diff(actual: DataFrame, expected: DataFrame,
 
     def same(x: str, y: str) -> F.Column:
         both_null = F.col(x).isNull() & F.col(y).isNull()
-        close = F.coalesce(F.abs(F.col(x) - F.col(y)) <= tol, F.lit(False))
+        close = F.coalesce(F.abs(A.diff(F.col(x), F.col(y))) <= tol, F.lit(False))
         return both_null | close
 
     status = (F.when(F.col("a_present").isNull(), F.lit("missing"))

@@ -361,16 +361,16 @@ def etl_error_log(spark: SparkSession, folder: str) -> DataFrame:
 # ---- streams ------------------------------------------------------------------------------
 
 def streaming_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the delivered order lines through the monthly revenue job and return its totals."""
-    from salesmart.plans.storage import checkpoint_dir
+    """Stream the delivered order lines through the monthly revenue job and return its totals.
+
+    Progress and increments lie at fixed places for each source folder, so a later run
+    goes on where the last one ended and counts every line once.
+    """
     from salesmart.streaming import monthly_revenue as MR
-    import uuid
 
     wh = _wh(spark, folder)
-    run = uuid.uuid4().hex
-    inc = wh.path(f"{MR.INCREMENTS}-{run}")
-    cp = f"{checkpoint_dir(spark).rstrip('/')}/salesmart-stream-{run}"
-    q = MR.start(spark, folder, read_table(spark, folder, config.HEADER), inc, cp,
-                 file_pattern=f"{config.LINE}.parquet")
-    q.awaitTermination()
-    return MR.current_totals(spark.read.parquet(inc))
+    # Streams take a folder or a pattern; as a pattern, the name also fits a table that is a single file.
+    query = MR.start(spark, f"{folder}/{{{config.LINE}.parquet}}", read_table(spark, folder, config.HEADER),
+                     wh.path(MR.INCREMENTS), wh.path(f"{MR.INCREMENTS}_progress"))
+    query.awaitTermination()
+    return MR.current_totals(spark.read.parquet(wh.path(MR.INCREMENTS)))

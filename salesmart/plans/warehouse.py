@@ -100,7 +100,8 @@ def publish_fact_partitioned(wh: Warehouse, fact: DataFrame, name: str = FACT_BY
     laid = fact.withColumn("revenue_month", month_label("orderdate"))
     laid = laid.repartitionByRange("company", "revenue_month", "ordernum")
     wh.overwrite(laid, name, partition_by=("company", "revenue_month"))
-    back = wh.read(name)
+    # With its schema given, a company such as 007 stays text.
+    back = wh.spark.read.schema(laid.schema).parquet(wh.path(name))
     return back.groupBy("company", "revenue_month").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.sum("line_revenue").cast(config.TOTAL).alias("revenue"))

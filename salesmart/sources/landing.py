@@ -54,9 +54,9 @@ def ingest_manifest(landing: DataFrame, prefix: str = "") -> DataFrame:
 
 
 def parsed_lines(landing: DataFrame, delimiter: str = config.DEFAULT_DELIMITER) -> DataFrame:
-    """Non-empty cleaned lines with raw fields (_raw, quotes kept) and unquoted values (fields)."""
+    """The first line and all non-empty ones, cleaned, with raw fields (_raw, quotes kept) and unquoted values (fields)."""
     cleaned = landing.select("file_name", "line_no", TX.clean_line("raw_text").alias("_text"))
-    cleaned = cleaned.where(F.col("_text") != "")
+    cleaned = cleaned.where((F.col("_text") != "") | (F.col("line_no") == 1))
     raw = TX.split_fields(F.col("_text"), delimiter)
     return cleaned.select("file_name", "line_no", raw.alias("_raw")).select(
         "file_name", "line_no", "_raw", TX.unquote_all(F.col("_raw")).alias("fields"))
