@@ -19,7 +19,7 @@ GRAMS = (3, 4, 5)
 #: Words averaged at once. A text scores as its worst stretch, so that length doesn't hide an insult.
 STRETCH = 8
 #: Most labelled documents of each class that the classifier learns from.
-SAMPLE_PER_CLASS = 5000
+SAMPLE_PER_CLASS = 2500
 #: Weight of the clean class as a whole; above one half, since a wrong rejection costs a good document.
 CLEAN_WEIGHT = 0.6
 _GAP = pa.scalar(b" ", pa.large_binary()), pa.scalar(b"", pa.large_binary())
