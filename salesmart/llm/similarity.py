@@ -27,6 +27,8 @@ SHINGLE = 5
 PERCENT = 80
 #: Occurrences from which on a shingle counts as frequent, and how many of the most frequent are told apart.
 FREQUENT, MOST_FREQUENT = 100, 500_000
+#: Times that a set which isn't yet in the main group of its lists is compared with one more member of it.
+TURNS = 2
 #: Bits by which documents are picked when read again.
 ID_BITS = 1 << 23
 _LATER = np.uint64(1 << 63)
@@ -53,6 +55,9 @@ def similar_groups(documents: DataFrame, id: str = "doc_id", text: str = "text")
     listed = _stored(_shared_lists(sets.where("id is not null")), folder, "lists")
     hubs = _stored(_central_neighbours(listed), folder, "hubs")
     near = _linked(hubs, _whole_sets(source, sets, hubs, frequent)).checkpoint()
+    for turn in range(TURNS):
+        hubs = _stored(_other_neighbours(listed, near, turn), folder, f"hubs-{turn}")
+        near = near.unionByName(_linked(hubs, _whole_sets(source, sets, hubs, frequent))).checkpoint()
     between = _stored(_pairs_between_groups(listed, near), folder, "between")
     further = _linked(between, _whole_sets(source, sets, between, frequent))
     groups = connected(near.unionByName(further))
@@ -152,7 +157,19 @@ def _central_neighbours(listed: DataFrame) -> DataFrame:
     together = Window.partitionBy("shingle")
     weight = listed.groupBy("set").agg(F.sum("size").alias("weight"))
     led = listed.join(weight, "set").withColumn("hub", F.max(F.struct("weight", "set")).over(together)["set"])
-    votes = led.where("hub <> set").groupBy("set", "hub").agg(F.count(F.lit(1)).alias("votes"))
+    return _most_met(led.where("hub <> set"), listed)
+
+
+def _other_neighbours(listed: DataFrame, near: DataFrame, turn: int) -> DataFrame:
+    """For each set outside the main group of a list, a member of such a group to compare it with; another one in each turn."""
+    member = F.when(F.col("group") == F.col("main"), F.struct(F.xxhash64("set", F.lit(turn)).alias("draw"), "set"))
+    led = _lists_between_groups(listed, near).withColumn("hub", F.max(member).over(Window.partitionBy("shingle"))["set"])
+    return _most_met(led.where("group <> main"), listed)
+
+
+def _most_met(led: DataFrame, listed: DataFrame) -> DataFrame:
+    """Each set of some lists with the `hub` that leads most of them, where the two may link."""
+    votes = led.groupBy("set", "hub").agg(F.count(F.lit(1)).alias("votes"))
     best = votes.groupBy("set").agg(F.max(F.struct("votes", "hub")).alias("best"))
     pairs = best.select(F.col("set").alias("a"), F.col("best.hub").alias("b"))
     one, two = listed.select("shingle", F.col("set").alias("a"), "n"), listed.select("shingle", F.col("set").alias("b"), F.col("n").alias("m"))
@@ -195,17 +212,25 @@ def _sizes_fit(n: Column, m: Column) -> Column:
     return 100 * F.least(n, m) >= PERCENT * F.greatest(n, m)
 
 
-def _pairs_between_groups(listed: DataFrame, near: DataFrame) -> DataFrame:
-    """Pairs that may link and that `near` doesn't already join."""
-    hub = near.select(F.col("a").alias("set"), F.col("b").alias("group"))
+def _lists_between_groups(listed: DataFrame, near: DataFrame) -> DataFrame:
+    """The lists that sets of more than one group share, with each set's `group` and the list's largest, `main`.
+
+    Sets with the same group are connected by `near`; those of different ones may be.
+    """
+    hub = near.groupBy(F.col("a").alias("set")).agg(F.min("b").alias("group"))
     second = hub.select(F.col("set").alias("group"), F.col("group").alias("further"))
     known = hub.join(second, "group", "left").select("set", F.coalesce("further", "group").alias("group"))
     together = Window.partitionBy("shingle")
-    grouped = (listed.join(known, "set", "left").withColumn("group", F.coalesce("group", "set"))
-               .withColumns({"low": F.min("group").over(together), "high": F.max("group").over(together)}).where("low < high")
-               .withColumn("part", F.count(F.lit(1)).over(Window.partitionBy("shingle", "group")))
-               .withColumn("main", F.max(F.struct("part", "group")).over(together)["group"])
-               .select("shingle", "set", "n", "group", "main"))
+    return (listed.join(known, "set", "left").withColumn("group", F.coalesce("group", "set"))
+            .withColumns({"low": F.min("group").over(together), "high": F.max("group").over(together)}).where("low < high")
+            .withColumn("part", F.count(F.lit(1)).over(Window.partitionBy("shingle", "group")))
+            .withColumn("main", F.max(F.struct("part", "group")).over(together)["group"])
+            .select("shingle", "set", "n", "group", "main"))
+
+
+def _pairs_between_groups(listed: DataFrame, near: DataFrame) -> DataFrame:
+    """Pairs that may link and that `near` doesn't already join."""
+    grouped = _lists_between_groups(listed, near)
     outside = grouped.where("group <> main").alias("x")
     pairs = outside.join(grouped.alias("y"), (
         (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.group") != F.col("y.group"))
