@@ -58,7 +58,7 @@ def similar_groups(documents: DataFrame, id: str = "doc_id", text: str = "text")
     for turn in range(TURNS):
         hubs = _stored(_other_neighbours(listed, near, turn), folder, f"hubs-{turn}")
         near = near.unionByName(_linked(hubs, _whole_sets(source, sets, hubs, frequent))).checkpoint()
-    between = _stored(_pairs_between_groups(listed, near), folder, "between")
+    between = _stored(_pairs_between_groups(listed, near, sets.where("id is not null")), folder, "between")
     further = _linked(between, _whole_sets(source, sets, between, frequent))
     groups = connected(near.unionByName(further))
 
@@ -144,11 +144,14 @@ def _sets(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, whole: bool =
 
 
 def _shared_lists(sets: DataFrame) -> DataFrame:
-    """Sets by first shingle, for shingles that at least two different sets list: `shingle`, `set`, `n` and the list's `size`."""
+    """Sets by first shingle, for shingles that at least two different sets list.
+
+    Columns: `shingle`, `set`, `n`, how many of the set's shingles are `left` from this one on, and the list's `size`.
+    """
     together = Window.partitionBy("shingle")
-    posted = sets.select("set", "n", F.explode("shingles").alias("shingle"))
+    posted = sets.select("set", "n", F.posexplode("shingles").alias("place", "shingle"))
     return (posted.withColumns({"low": F.min("set").over(together), "high": F.max("set").over(together)}).where("low < high")
-            .groupBy("shingle", "set").agg(F.first("n").alias("n"))
+            .groupBy("shingle", "set").agg(F.first("n").alias("n"), F.first(F.col("n") - F.col("place")).alias("left"))
             .withColumn("size", F.count(F.lit(1)).over(together)))
 
 
@@ -177,12 +180,16 @@ def _most_met(led: DataFrame, listed: DataFrame) -> DataFrame:
 
 
 def _may_link(shared: DataFrame) -> DataFrame:
-    """Pairs `a`, `b` that may still link, from a row for each listed shingle that they share; `n` and `m` are their sizes.
+    """Pairs `a`, `b` that may still link, from a row for each listed shingle that they share; `n` and `m` are their sizes."""
+    return _can_reach(shared.groupBy("a", "b").agg(F.count(F.lit(1)).alias("met"), F.first("n").alias("n"), F.first("m").alias("m")))
+
+
+def _can_reach(met: DataFrame) -> DataFrame:
+    """Of pairs that share `met` of their listed shingles, those that can share enough in all.
 
     Of the set whose listed shingles end first, all that the other one shares are among these; the rest
     of its shingles is the most that can still be shared.
     """
-    met = shared.groupBy("a", "b").agg(F.count(F.lit(1)).alias("met"), F.first("n").alias("n"), F.first("m").alias("m"))
     most = F.col("met") + F.ceil(F.greatest("n", "m") * PERCENT / 100) - 1
     return met.where((100 + PERCENT) * most >= PERCENT * (F.col("n") + F.col("m"))).select("a", "b")
 
@@ -225,19 +232,27 @@ def _lists_between_groups(listed: DataFrame, near: DataFrame) -> DataFrame:
             .withColumns({"low": F.min("group").over(together), "high": F.max("group").over(together)}).where("low < high")
             .withColumn("part", F.count(F.lit(1)).over(Window.partitionBy("shingle", "group")))
             .withColumn("main", F.max(F.struct("part", "group")).over(together)["group"])
-            .select("shingle", "set", "n", "group", "main"))
+            .select("shingle", "set", "n", "left", "group", "main"))
+
 
+def _pairs_between_groups(listed: DataFrame, near: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs that may link and that `near` doesn't already join.
 
-def _pairs_between_groups(listed: DataFrame, near: DataFrame) -> DataFrame:
-    """Pairs that may link and that `near` doesn't already join."""
+    Two sets share nothing before the first shingle that both list, so enough of either must be left from there
+    on. Blocks of the lists that stand too late for that are skipped; a similar pair always keeps its first row.
+    """
     grouped = _lists_between_groups(listed, near)
     outside = grouped.where("group <> main").alias("x")
+    enough = (100 + PERCENT) * F.least("x.left", "y.left") >= PERCENT * (F.col("x.n") + F.col("y.n"))
     pairs = outside.join(grouped.alias("y"), (
-        (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.group") != F.col("y.group"))
+        (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.group") != F.col("y.group")) & enough
         & ((F.col("y.group") == F.col("y.main")) | (F.col("x.set") < F.col("y.set"))) & _sizes_fit(F.col("x.n"), F.col("y.n"))))
-    return _may_link(pairs.select(
-        F.greatest("x.set", "y.set").alias("a"), F.least("x.set", "y.set").alias("b"),
-        F.greatest("x.n", "y.n").alias("n"), F.least("x.n", "y.n").alias("m")))
+    pairs = pairs.select(F.greatest("x.set", "y.set").alias("a"), F.least("x.set", "y.set").alias("b")).distinct()
+    first = sets.where(F.size("shingles") > 0).groupBy("set").agg(F.first(F.struct("n", "shingles")).alias("first"))
+    both = (pairs.join(first.select(F.col("set").alias("a"), F.col("first").alias("one")), "a")
+            .join(first.select(F.col("set").alias("b"), F.col("first").alias("two")), "b"))
+    return _can_reach(both.select("a", "b", F.size(F.array_intersect("one.shingles", "two.shingles")).alias("met"),
+                                  F.col("one.n").alias("n"), F.col("two.n").alias("m")))
 
 
 def _linked(pairs: DataFrame, whole: DataFrame) -> DataFrame:
