@@ -6,7 +6,7 @@ with NULL lowest. That order is total on distinct rows, so the merge is
 associative and commutative: merging all rows at once, in batches, in any
 order, or replaying a batch gives the same table.
 
-Each merge is one aggregation with max_by over a struct, which Spark
+Each merge is one aggregation, the greatest of a struct, which Spark
 combines map-side; a key that is delivered many times never collects its
 rows into one task.
 """
@@ -21,22 +21,11 @@ from pyspark.sql import functions as F
 
 def latest_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
                   stamp: str = "etl_insert_date") -> DataFrame:
-    """One row per key: the greatest by (stamp, *order); NULL keys are left out."""
-    others = [c for c in rows.columns if c not in keys]
-    valid = rows
-    for k in keys:
-        valid = valid.where(F.col(k).isNotNull())
-    rank = F.struct(F.col(stamp), *[F.col(c) for c in order])
-    payload = F.struct(*[F.col(c) for c in others])
-    merged = valid.groupBy(*keys).agg(F.max_by(payload, rank).alias("_row"))
-    return merged.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*rows.columns)
-
-
-def merge_latest(current: DataFrame | None, batch: DataFrame, keys: Sequence[str],
-                 order: Sequence[str], stamp: str = "etl_insert_date") -> DataFrame:
-    """Upsert a batch into the current table: new keys inserted, newer versions win."""
-    rows = batch if current is None else current.unionByName(batch)
-    return latest_by_key(rows, keys, order, stamp)
+    """One row per key: the greatest by (stamp, *order), then by any other columns; NULL keys are left out."""
+    ranked = [stamp, *order]
+    ranked += [c for c in rows.columns if c not in (*keys, *ranked)]
+    latest = rows.dropna(subset=list(keys)).groupBy(*keys).agg(F.max(F.struct(*ranked)).alias("_row"))
+    return latest.select(*keys, "_row.*").select(*rows.columns)
 
 
 CUSTOMER_KEY = ("company", "custnum")

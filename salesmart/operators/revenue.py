@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from salesmart import config
 from salesmart.functions import amounts as A
 from salesmart.functions.calendar import month_start
-from salesmart.operators.joins import bounded_broadcast
 
 
 def _by(rollup: DataFrame, *keys: str) -> DataFrame:
@@ -59,21 +58,64 @@ def latest_category(item: DataFrame) -> DataFrame:
     )
 
 
-def revenue_by_category(fact: DataFrame, item: DataFrame,
-                        max_broadcast_rows: int = config.MAX_BROADCAST_ROWS) -> DataFrame:
+def _with_category(per_part: DataFrame, item: DataFrame) -> DataFrame:
+    """Rows of parts with their category: 'UNMAPPED' if it is NULL, 'UNKNOWN' without a product row."""
+    known = latest_category(item).select(
+        "company", "partnum", F.coalesce("category", F.lit(config.UNMAPPED)).alias("category"))
+    return per_part.join(known, ["company", "partnum"], "left").withColumn(
+        "category", F.coalesce("category", F.lit("UNKNOWN")))
+
+
+def revenue_by_category(fact: DataFrame, item: DataFrame) -> DataFrame:
     """Lines and revenue per company and product category.
 
-    The product table is reduced to one row per part and broadcast (behind a
-    size check) so the freight part, on a large share of all lines, never
-    becomes a hot shuffle key. 'UNMAPPED' is a NULL category, 'UNKNOWN' a
-    part with no product row.
+    Lines are summed per part before the join, so the freight part, on a
+    large share of all lines, meets the product table as one row.
+    """
+    per_part = fact.groupBy("company", "partnum").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("line_revenue").alias("revenue"))
+    return _with_category(per_part, item).groupBy("company", "category").agg(
+        F.sum("lines").alias("line_count"), A.total("revenue").alias("total_revenue"))
+
+
+def category_month_mix(fact: DataFrame, item: DataFrame) -> DataFrame:
+    """Revenue of each product category per company and month, and its share of that month.
+
+    Returns can make a share negative or greater than 1. A month whose
+    revenue is 0 or NULL has no shares; lines without a date form a month of their own.
+    """
+    per_part = fact.groupBy("company", month_start("orderdate").alias("revenue_month"), "partnum").agg(
+        F.sum("line_revenue").alias("revenue"))
+    mix = _with_category(per_part, item).groupBy("company", "revenue_month", "category").agg(
+        A.total("revenue").alias("total_revenue"))
+    month = F.sum("total_revenue").over(Window.partitionBy("company", "revenue_month"))
+    return mix.withColumn("revenue_share", F.try_divide(F.col("total_revenue").cast("double"), month.cast("double")))
+
+
+def customer_lifetime_revenue(fact: DataFrame) -> DataFrame:
+    """First and last order month, orders and revenue of every customer number that orders carry.
+
+    Summing per order first reuses the fact's partitioning and leaves one row per order to count.
+    """
+    orders = fact.groupBy("company", "ordernum", "custnum").agg(
+        F.min(month_start("orderdate")).alias("first"), F.max(month_start("orderdate")).alias("last"),
+        F.sum("line_revenue").alias("revenue"))
+    return orders.groupBy("company", "custnum").agg(
+        F.min("first").alias("first_order_month"), F.max("last").alias("last_order_month"),
+        F.count(F.lit(1)).alias("order_count"), A.total("revenue").alias("total_revenue"))
+
+
+def rep_customer_coverage(fact: DataFrame, reps: DataFrame) -> DataFrame:
+    """Customers, orders and revenue per company and rep code, from the fact and the rep dimension.
+
+    Reps without sales have no customers, no orders and NULL revenue. They join the count as rows
+    without an order, so no join is needed.
     """
-    cats = bounded_broadcast(latest_category(item).withColumn("_known", F.lit(True)), max_broadcast_rows)
-    j = fact.select("company", "partnum", "line_revenue").join(cats, ["company", "partnum"], "left")
-    category = (F.when(F.col("_known").isNull(), F.lit("UNKNOWN"))
-                 .otherwise(F.coalesce(F.col("category"), F.lit(config.UNMAPPED))))
-    return j.groupBy("company", category.alias("category")).agg(
-        F.count(F.lit(1)).alias("line_count"), A.total("line_revenue").alias("total_revenue"))
+    orders = fact.groupBy("company", "ordernum", "custnum", "salesrepcode").agg(F.sum("line_revenue").alias("revenue"))
+    idle = reps.where("company <> ''").select("company", "salesrepcode").distinct()
+    return orders.unionByName(idle, allowMissingColumns=True).groupBy("company", "salesrepcode").agg(
+        F.countDistinct("custnum").alias("customers"), F.countDistinct("ordernum").alias("orders"),
+        A.total("revenue").alias("total_revenue"))
 
 
 def _top(per_key: DataFrame, key: str, n: int) -> DataFrame:

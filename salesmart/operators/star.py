@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from salesmart import config
 from salesmart.functions import amounts as A
+from salesmart.functions.calendar import order_date
 from salesmart.functions.hierarchy import is_known_company
 from salesmart.operators.hierarchy import attach_hierarchy
 from salesmart.operators.joins import bounded_broadcast
@@ -151,6 +152,23 @@ def dim_product(item: DataFrame, hierarchy: DataFrame | None = None) -> DataFram
         "partnum", "product_category", "company", "entity", "region")
 
 
+def dim_date(fact: DataFrame, fiscal_start_month: int = 1) -> DataFrame:
+    """Every day from the fact's first order date to its last, with calendar and fiscal labels.
+
+    A fiscal year begins with the given month and is named after the calendar year in which it ends.
+    """
+    day = order_date("orderdate")
+    span = fact.agg(F.min(day).alias("first"), F.max(day).alias("last")).where("first is not null")
+    days = span.select(F.explode(F.sequence("first", "last")).alias("date"))
+    year, month = F.year("date"), F.month("date")
+    fiscal_year = year + F.when((month >= fiscal_start_month) & F.lit(fiscal_start_month > 1), 1).otherwise(0)
+    fiscal_quarter = F.floor(F.pmod(month - fiscal_start_month, F.lit(12)) / 3) + 1
+    return days.select(
+        "date", F.date_format("date", "yyyy-MM").alias("month"), F.format_string("%04d-Q%d", year, F.quarter("date")).alias("quarter"),
+        year.alias("year"), F.format_string("FY%04d", fiscal_year).alias("fiscal_year"),
+        F.format_string("FY%04d-Q%d", fiscal_year, fiscal_quarter).alias("fiscal_quarter"))
+
+
 def dim_salesrep(salesrep: DataFrame, hierarchy: DataFrame | None = None) -> DataFrame:
     """Every rep row; NULL code and name become 'UNMAPPED'; hierarchy where known."""
     df = salesrep.select(

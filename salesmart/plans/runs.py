@@ -140,6 +140,12 @@ def dim_salesrep(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read(W.DIM_SALESREP)
 
 
+def dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    wh.overwrite(S.dim_date(_fact(spark, folder)), W.DIM_DATE)
+    return wh.read(W.DIM_DATE)
+
+
 def fct_sales_transaction(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store the fact, re-register the views that read it, return the stored rows."""
     wh = _wh(spark, folder)
@@ -189,6 +195,20 @@ def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return R.revenue_by_category(S.fct_sales_transaction(staging), staging.item)
 
 
+def category_month_mix(spark: SparkSession, folder: str) -> DataFrame:
+    staging = read_staging(spark, folder)
+    return R.category_month_mix(S.fct_sales_transaction(staging), staging.item)
+
+
+def customer_lifetime_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return R.customer_lifetime_revenue(_fact(spark, folder))
+
+
+def rep_customer_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    staging = read_staging(spark, folder)
+    return R.rep_customer_coverage(S.fct_sales_transaction(staging), S.dim_salesrep(staging.salesrep))
+
+
 def top_products_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return R.top_products_by_revenue(_fact(spark, folder))
 
@@ -292,15 +312,21 @@ def error_log_summary(spark: SparkSession, folder: str) -> DataFrame:
 # ---- merges -------------------------------------------------------------------------------
 
 def latest_customer_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return MG.latest_customer_snapshot(read_table(spark, folder, config.CUSTOMER))
+    """Merge the delivered customers into the stored snapshot and return it."""
+    return W.merge_stored(_wh(spark, folder), read_table(spark, folder, config.CUSTOMER),
+                          "customer_current", MG.latest_customer_snapshot)
 
 
 def upsert_order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return MG.upsert_order_lines(read_table(spark, folder, config.LINE))
+    """Merge the delivered order lines into the stored current lines and return them."""
+    return W.merge_stored(_wh(spark, folder), read_table(spark, folder, config.LINE),
+                          "order_line_current", MG.upsert_order_lines)
 
 
 def upsert_order_headers(spark: SparkSession, folder: str) -> DataFrame:
-    return MG.upsert_order_headers(read_table(spark, folder, config.HEADER))
+    """Merge the delivered order headers into the stored current orders and return them."""
+    return W.merge_stored(_wh(spark, folder), read_table(spark, folder, config.HEADER),
+                          "order_header_current", MG.upsert_order_headers)
 
 
 # ---- loading delivered files --------------------------------------------------------------

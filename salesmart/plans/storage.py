@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 WAREHOUSE_CONF = "salesmart.warehouse.dir"
+#: Start of the folder names of table versions; a number follows.
+VERSION = "version-"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -71,14 +73,38 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _versions(self, name: str) -> tuple[list[str], list[str]] | None:
+        """All version folders of a table, and those written to the end; None if there is no such table."""
+        to_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        folder = to_path(self.path(name))
+        store = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not store.exists(folder):
+            return None
+        found = sorted(s.getPath().getName() for s in store.listStatus(folder) if s.getPath().getName().startswith(VERSION))
+        return found, [v for v in found if store.exists(to_path(f"{self.path(name)}/{v}/_SUCCESS"))]
+
+    def current(self, name: str) -> str | None:
+        """The folder that holds the table's rows now: its latest whole version, or its own folder if it has no versions."""
+        versions = self._versions(name)
+        if versions is None or versions[0] and not versions[1]:
+            return None
+        return f"{self.path(name)}/{versions[1][-1]}" if versions[1] else self.path(name)
+
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        return p.getFileSystem(conf).exists(p)
+        return self.current(name) is not None
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.parquet(self.current(name) or self.path(name))
+
+    def publish(self, df: DataFrame, name: str) -> int:
+        """Replace the table, schema included, by a new version beside the current one; returns the rows written.
+
+        Readers see the new version once it is whole, so a write that fails or stops leaves the table as it
+        was, and the frame may read the table itself. Earlier versions stay for readers that still use them.
+        """
+        found, _ = self._versions(name) or ([], [])
+        number = int(found[-1].removeprefix(VERSION)) + 1 if found else 1
+        return self._write(df, f"{name}/{VERSION}{number:08d}", "errorifexists")
 
     def _write(self, df: DataFrame, name: str, mode: str, partition_by: tuple[str, ...] = ()) -> int:
         obs = Observation(f"rows_{name}_{mode}")
@@ -94,12 +120,3 @@ class Warehouse:
 
     def append(self, df: DataFrame, name: str) -> int:
         return self._write(df, name, "append")
-
-    def replace_from_itself(self, df: DataFrame, name: str) -> int:
-        """Overwrite a table with a frame that reads it.
-
-        The frame is checkpointed to the shared checkpoint folder first,
-        which cuts its lineage to the old files before they are replaced.
-        """
-        checkpoint_dir(self.spark)
-        return self.overwrite(df.checkpoint(eager=True), name)

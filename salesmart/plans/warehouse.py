@@ -7,7 +7,7 @@ optimisation of the warehouse: the five-table join runs once per build.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +26,7 @@ ENTITY_HIERARCHY = "entity_hierarchy"
 DIM_CUSTOMER = "dim_customer"
 DIM_PRODUCT = "dim_product"
 DIM_SALESREP = "dim_salesrep"
+DIM_DATE = "dim_date"
 FACT = "fct_sales_transaction"
 VALIDATION = "validation_table"
 VALIDATION_DIFF = "validation_diff"
@@ -107,7 +108,17 @@ def publish_fact_partitioned(wh: Warehouse, fact: DataFrame, name: str = FACT_BY
         F.sum("line_revenue").cast(config.TOTAL).alias("revenue"))
 
 
+def merge_stored(wh: Warehouse, batch: DataFrame, name: str, latest: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Merge delivered rows into a stored table; `latest` keeps the row that wins for each key.
+
+    A batch may come again, or late: the table ends the same. A run that stops leaves the table as it was.
+    """
+    rows = wh.read(name).unionByName(batch) if wh.exists(name) else batch
+    wh.publish(latest(rows), name)
+    return wh.read(name)
+
+
 def repair_stored_fact(wh: Warehouse, name: str = FACT) -> DataFrame:
-    """Repair zero-revenue lines of a stored fact and write it back in place."""
-    wh.replace_from_itself(RP.repair_line_revenue(wh.read(name)), name)
+    """Repair zero-revenue lines of a stored fact and publish it as the fact's new version."""
+    wh.publish(RP.repair_line_revenue(wh.read(name)), name)
     return wh.read(name)
