@@ -84,11 +84,14 @@ class Warehouse:
         return found, [v for v in found if store.exists(to_path(f"{self.path(name)}/{v}/_SUCCESS"))]
 
     def current(self, name: str) -> str | None:
-        """The folder that holds the table's rows now: its latest whole version, or its own folder if it has no versions."""
+        """The folder that holds the table's rows now: its latest whole version, or else its own folder if rows were written there."""
         versions = self._versions(name)
-        if versions is None or versions[0] and not versions[1]:
+        if versions is None:
             return None
-        return f"{self.path(name)}/{versions[1][-1]}" if versions[1] else self.path(name)
+        found, whole = versions
+        if whole:
+            return f"{self.path(name)}/{whole[-1]}"
+        return self.path(name) if not found or self._versions(f"{name}/_SUCCESS") is not None else None
 
     def exists(self, name: str) -> bool:
         return self.current(name) is not None

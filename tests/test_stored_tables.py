@@ -37,6 +37,15 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, wh):
     assert sorted(r.id for r in wh.read("t").collect()) == [1, 2]
 
 
+def test_a_table_without_versions_survives_its_first_one(spark, wh):
+    wh.overwrite(spark.range(3), "t")
+    with pytest.raises(Exception, match="stopped"):
+        wh.publish(failing(spark.range(5), "x"), "t")
+    assert wh.exists("t") and wh.read("t").count() == 3
+    wh.publish(spark.range(5), "t")
+    assert wh.read("t").count() == 5
+
+
 def header(ordernum, custnum, cogs, day):
     return ("acme", ordernum, custnum, "2024-01-05", cogs, dt.datetime(2024, 2, day))
 
