@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +13,8 @@ from salesmart.llm.words import ALPHANUMERIC, Words, find_words, word_hashes
 
 #: Share of a template's words that a text must hold in order.
 COVERAGE = 0.85
+#: A notice with words put in between may be so many times as long as its template.
+SPREAD = 3
 
 #: Wordings by which documents state their license, by SPDX identifier.
 TEMPLATES = [
@@ -37,49 +38,24 @@ TEMPLATES = [
 
 
 def align(text: list[int], template: list[int]) -> list[tuple[int, int]]:
-    """Patience alignment: places in text and template of words that match, rising in both.
-
-    Words that occur once in either are anchors; the longest rising chain of them is kept, and each gap
-    between two of them is aligned in the same way. A gap without anchors takes equal words from its two ends.
-    """
-    matched, todo = [], [(0, len(text), 0, len(template))]
-    while todo:
-        a, b, c, d = todo.pop()
-        while a < b and c < d and text[a] == template[c]:
-            matched.append((a, c))
-            a, c = a + 1, c + 1
-        while a < b and c < d and text[b - 1] == template[d - 1]:
-            b, d = b - 1, d - 1
-            matched.append((b, d))
-        if a >= b or c >= d:
-            continue
-        here, there = Counter(text[a:b]), Counter(template[c:d])
-        at = {w: i for i, w in enumerate(text[a:b], a) if here[w] == 1}
-        anchors = [(at[w], j) for j, w in enumerate(template[c:d], c) if there[w] == 1 and w in at]
-        chain = _longest_rising(anchors)
-        if not chain:
-            continue
-        matched += chain
-        edges = [(a - 1, c - 1), *chain, (b, d)]
-        todo += [(x + 1, y, z + 1, w) for (x, z), (y, w) in zip(edges, edges[1:]) if y > x + 1 and w > z + 1]
-    return sorted(matched)
-
-
-def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The longest chain whose first numbers rise, of pairs whose second ones do."""
-    tops: list[int] = []
-    top_at: list[int] = []
-    back = [-1] * len(pairs)
-    for i, (x, _) in enumerate(pairs):
-        pile = bisect_left(tops, x)
-        back[i] = top_at[pile - 1] if pile else -1
-        tops[pile : pile + 1] = [x]
-        top_at[pile : pile + 1] = [i]
-    chain, i = [], top_at[-1] if top_at else -1
-    while i >= 0:
-        chain.append(pairs[i])
-        i = back[i]
-    return chain[::-1]
+    """Places in text and template of words that match, rising in both: the longest such chain, and of those the first to end."""
+    places = defaultdict(list)
+    for j in reversed(range(len(template))):
+        places[template[j]].append(j)
+    # By number of template words: the longest chain within them, as its last pair and the chain before it.
+    length, chain = [0] * (len(template) + 1), [None] * (len(template) + 1)
+    for i, word in enumerate(text):
+        for j in places.get(word, ()):
+            longer, link = length[j] + 1, (i, j, chain[j])
+            for k in range(j + 1, len(length)):
+                if length[k] >= longer:
+                    break
+                length[k], chain[k] = longer, link
+    matched, link = [], chain[-1]
+    while link:
+        matched.append(link[:2])
+        link = link[2]
+    return matched[::-1]
 
 
 def find_licenses(documents: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, coverage: float = COVERAGE,
@@ -105,30 +81,51 @@ def find_licenses(documents: DataFrame, templates: list[tuple[str, str]] = TEMPL
 
 def _find(words: Words, hashes: np.ndarray, templates: list[tuple[str, np.ndarray]], coverage: float) -> list[list[dict]]:
     found: list[dict[str, tuple]] = [{} for _ in words.count]
-    owner = words.text_of
+    if not templates or not len(hashes):
+        return [[] for _ in found]
+    known = np.unique(np.concatenate([x for _, x in templates]))
+    kind = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    held = np.flatnonzero(known[kind] == hashes)
+    kind, bounds = kind[held], np.searchsorted(held, words.first)
+    amount = np.bincount(words.text_of[held] * len(known) + kind, minlength=len(found) * len(known)).reshape(len(found), -1)
     for name, template in templates:
-        distinct, times = np.unique(template, return_counts=True)
-        at = np.minimum(np.searchsorted(distinct, hashes), len(distinct) - 1)
-        held = np.flatnonzero(distinct[at] == hashes)
+        template = np.searchsorted(known, template)
+        times = np.bincount(template, minlength=len(known))
+        own = np.flatnonzero(times)
         # Only texts with enough of the template's words can cover it.
-        pairs = np.unique(owner[held] * len(distinct) + at[held])
-        most = np.bincount(pairs // len(distinct), times[pairs % len(distinct)], len(found))
-        for t in np.flatnonzero(most >= coverage * len(template)):
-            first, last = words.first[t], words.first[t + 1]
-            best = _best_place(hashes[first:last], held[(held >= first) & (held < last)] - first, template)
+        for t in np.flatnonzero(np.minimum(amount[:, own], times[own]).sum(axis=1) / len(template) >= coverage):
+            word = kind[bounds[t] : bounds[t + 1]]
+            mine = times[word] > 0
+            place = held[bounds[t] : bounds[t + 1]][mine] - words.first[t]
+            best = _best_place(place, word[mine], template, times, coverage)
             if best[0] >= coverage:
                 found[t][name] = max(found[t].get(name, (0.0,)), (best[0], len(template), *best[1:]))
     return [[{"name": n, "coverage": c, "first": a, "last": b} for n, (c, _, a, b) in sorted(x.items(), key=lambda i: (-i[1][0], i[0]))]
             for x in found]
 
 
-def _best_place(text: np.ndarray, held: np.ndarray, template: np.ndarray) -> tuple[float, int, int]:
-    """Align the template with the stretch of the text that is densest in its words; the share covered, and the stretch matched."""
-    size = 2 * len(template)
-    reach = np.searchsorted(held, held + size) - np.arange(len(held))
-    start = int(held[np.argmax(reach)])
-    low, high = max(0, start - len(template)), min(len(text), start + size)
-    matched = align(text[low:high].tolist(), template.tolist())
-    if not matched:
-        return 0.0, 0, 0
-    return len(matched) / len(template), low + matched[0][0], low + matched[-1][0] + 1
+def _best_place(place: np.ndarray, word: np.ndarray, template: np.ndarray, times: np.ndarray, coverage: float) -> tuple[float, int, int]:
+    """The largest share of the template that a stretch of the text covers, and the shortest such stretch.
+
+    `place` and `word` are the text's words that the template has too, `times` how often it has each. Every stretch that can
+    reach the coverage is aligned.
+    """
+    size = SPREAD * len(template)
+    # A word counts for the stretches that hold it, but not for those that hold it as often as the template does before that.
+    order = np.argsort(word, kind="stable")
+    before = np.arange(len(word)) - times[word[order]]
+    full = (before >= 0) & (word[order][before] == word[order])
+    after = np.where(full, place[order][before] + 1, 0)
+    low = np.searchsorted(place, np.maximum(after, place[order] - size + 1))
+    reach = np.cumsum(np.bincount(low, minlength=len(word) + 1) - np.bincount(order + 1, minlength=len(word) + 1))[:-1]
+    # The first word matched stands early in the template, or too few are left.
+    early = [w for i, w in enumerate(template) if (len(template) - i) / len(template) >= coverage]
+    best, wanted = (0, 0, 0, 0), template.tolist()
+    for start in np.flatnonzero((reach / len(template) >= coverage) & np.isin(word, early)):
+        stop = np.searchsorted(place, place[start] + size)
+        matched = align(word[start:stop].tolist(), wanted)
+        first, last = int(place[start + matched[0][0]]), int(place[start + matched[-1][0]]) + 1
+        best = max(best, (len(matched), first - last, -first, last))
+        if best[:2] == (len(template), -len(template)):
+            break
+    return best[0] / len(template), -best[2], best[3]
