@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -16,24 +17,67 @@ COVERAGE = 0.85
 #: A notice with words put in between may be so many times as long as its template.
 SPREAD = 3
 
-#: Wordings by which documents state their license, by SPDX identifier.
+#: Words that may be put in between the fixed parts of a template.
+BETWEEN_FIXED = 2
+
+#: Identifier, kind, version and date of the GNU licenses.
+_GNU = [
+    ("AGPL-3.0", "Affero General", "3", "19 November 2007"),
+    ("GPL-1.0", "General", "1", "February 1989"),
+    ("GPL-2.0", "General", "2", "June 1991"),
+    ("GPL-3.0", "General", "3", "29 June 2007"),
+    ("LGPL-2.0", "Library General", "2", "June 1991"),
+    ("LGPL-2.1", "Lesser General", "2.1", "February 1999"),
+    ("LGPL-3.0", "Lesser General", "3", "29 June 2007"),
+]
+_GNU_WORDINGS = [
+    "This work is licensed under the {{GNU {kind} Public License}}, {{version {version}}}.",
+    "Licensed under the {{GNU {kind} Public License}}, {{version {version}}}.",
+    "Licensed under the {{GNU {kind} Public License v{version}}}.",
+    """This program is free software: you can redistribute it and/or modify it under the terms of the {{GNU {kind}
+        Public License}} as published by the Free Software Foundation, either {{version {version}}} of the License, or (at your option) any later version.""",
+    """you can redistribute it and/or modify it under the terms of the {{GNU {kind} Public License}} as published by the
+        Free Software Foundation, {{version {version}}} of the License.""",
+    """you can redistribute it and/or modify it under the terms of the {{GNU {kind} Public License}}, {{version {version}}},
+        as published by the Free Software Foundation""",
+    "{{GNU {kind} Public License Version {version}, {date}}}",
+]
+_CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-NC": "Attribution-NonCommercial", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-SA": "Attribution-ShareAlike",
+}
+_BSD_BINARY = """Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+    disclaimer in the documentation and/or other materials provided with the """
+_BSD_NAMES = """ of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this
+    software without specific prior written permission"""
+
+#: Wordings by which documents state their license, by SPDX identifier. What stands in braces sets the license apart from
+#: others and must be in the text word for word.
 TEMPLATES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+    ("Apache-2.0", "Licensed under the {Apache License}, {Version 2.0}."),
+    ("Apache-2.0", """Licensed under the {Apache License}, {Version 2.0} (the "License"); you may not use this file except in
         compliance with the License. You may obtain a copy of the License at"""),
-    ("BSD-3-Clause", """Redistribution and use in source and binary forms, with or without modification, are permitted provided
-        that the following conditions are met"""),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
-        Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."""),
-    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+    ("BSD-2-Clause", "Licensed under the {BSD 2-Clause} License."),
+    ("BSD-2-Clause", _BSD_BINARY + '{distribution. THIS SOFTWARE IS PROVIDED} BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"'),
+    ("BSD-3-Clause", "Licensed under the {BSD 3-Clause} License."),
+    *[("BSD-3-Clause", f"{_BSD_BINARY}{{distribution. {number} Neither the name}}{_BSD_NAMES}") for number in ("", "3.", "(c)")],
+    ("ISC", "Licensed under the {ISC License}."),
+    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose {with or without fee} is hereby
         granted, provided that the above copyright notice and this permission notice appear in all copies."""),
-    ("MIT", "Released under the MIT License."),
+    ("MIT", "Released under the {MIT License}."),
+    ("MIT", "Licensed under the {MIT License}."),
     ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
         documentation files (the "Software"), to deal in the Software without restriction"""),
+    ("MPL-1.1", "The contents of this file are subject to the {Mozilla Public License}, {Version 1.1}"),
+    ("MPL-2.0", "Licensed under the {Mozilla Public License}, {version 2.0}."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the {Mozilla Public License}, {v. 2.0}."),
+    ("Unlicense", "This is free and unencumbered software {released into the public domain}."),
+    *[(name, wording.format(kind=kind, version=version, date=date)) for name, kind, version, date in _GNU for wording in _GNU_WORDINGS],
+    *[(f"CC-{short}-4.0", f"Licensed under {{CC {short} 4.0}}.") for short in _CREATIVE_COMMONS],
+    *[(f"CC-{short}-{version}", f"This work is licensed under a Creative Commons {{{long} {version}}} {scope} License.")
+      for short, long in _CREATIVE_COMMONS.items() for version, scope in (("3.0", "Unported"), ("4.0", "International"))],
+    *[(f"CC-{short}-3.0", f"This work is licensed under a Creative Commons {{{long.replace('Derivatives', 'Derivs')} 3.0}} Unported License.")
+      for short, long in _CREATIVE_COMMONS.items() if "ND" in short],
 ]
 
 
@@ -63,13 +107,11 @@ def find_licenses(documents: DataFrame, templates: list[tuple[str, str]] = TEMPL
     """Add `licenses`: the licenses whose wording a text holds, best covered first, each with its `coverage`, the share of the
     template's words found in order, and its place as first word and the word after the last.
 
-    Words are runs of letters and digits without ASCII case. Whole texts are searched. Of a license with several templates
+    Words are runs of letters and digits without ASCII case. Parts of a template in braces must stand in the text word for
+    word and close together, whatever the coverage. Whole texts are searched. Of a license with several templates
     the best covered counts, the longer one if they tie. Null and empty texts have no license.
     """
-    spelt = find_words(pa.array([t for _, t in templates]), ALPHANUMERIC, lower=True)
-    hashes = word_hashes(spelt)
-    own = [hashes[a:b] for a, b in zip(spelt.first, spelt.first[1:])]
-    shared = documents.sparkSession.sparkContext.broadcast([(name, x) for (name, _), x in zip(templates, own) if len(x)])
+    shared = documents.sparkSession.sparkContext.broadcast([(name, *x) for name, t in templates if len((x := _read(t))[0])])
 
     def find(column: pa.Array) -> list:
         words = find_words(column, ALPHANUMERIC, lower=True)
@@ -79,16 +121,22 @@ def find_licenses(documents: DataFrame, templates: list[tuple[str, str]] = TEMPL
     return add_columns(documents, "licenses array<struct<name:string,coverage:double,first:int,last:int>>", find, text)
 
 
-def _find(words: Words, hashes: np.ndarray, templates: list[tuple[str, np.ndarray]], coverage: float) -> list[list[dict]]:
+def _read(template: str) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    """A template's words as fingerprints, and where its fixed parts begin and end."""
+    words = find_words(pa.array(re.split("[{}]", template)), ALPHANUMERIC, lower=True)
+    return word_hashes(words), list(zip(words.first[1:-1:2].tolist(), words.first[2::2].tolist()))
+
+
+def _find(words: Words, hashes: np.ndarray, templates: list[tuple[str, np.ndarray, list]], coverage: float) -> list[list[dict]]:
     found: list[dict[str, tuple]] = [{} for _ in words.count]
     if not templates or not len(hashes):
         return [[] for _ in found]
-    known = np.unique(np.concatenate([x for _, x in templates]))
+    known = np.unique(np.concatenate([x for _, x, _ in templates]))
     kind = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
     held = np.flatnonzero(known[kind] == hashes)
     kind, bounds = kind[held], np.searchsorted(held, words.first)
     amount = np.bincount(words.text_of[held] * len(known) + kind, minlength=len(found) * len(known)).reshape(len(found), -1)
-    for name, template in templates:
+    for name, template, fixed in templates:
         template = np.searchsorted(known, template)
         times = np.bincount(template, minlength=len(known))
         own = np.flatnonzero(times)
@@ -97,14 +145,15 @@ def _find(words: Words, hashes: np.ndarray, templates: list[tuple[str, np.ndarra
             word = kind[bounds[t] : bounds[t + 1]]
             mine = times[word] > 0
             place = held[bounds[t] : bounds[t + 1]][mine] - words.first[t]
-            best = _best_place(place, word[mine], template, times, coverage)
+            best = _best_place(place, word[mine], template, fixed, times, coverage)
             if best[0] >= coverage:
                 found[t][name] = max(found[t].get(name, (0.0,)), (best[0], len(template), *best[1:]))
     return [[{"name": n, "coverage": c, "first": a, "last": b} for n, (c, _, a, b) in sorted(x.items(), key=lambda i: (-i[1][0], i[0]))]
             for x in found]
 
 
-def _best_place(place: np.ndarray, word: np.ndarray, template: np.ndarray, times: np.ndarray, coverage: float) -> tuple[float, int, int]:
+def _best_place(place: np.ndarray, word: np.ndarray, template: np.ndarray, fixed: list[tuple[int, int]], times: np.ndarray,
+                coverage: float) -> tuple[float, int, int]:
     """The largest share of the template that a stretch of the text covers, and the shortest such stretch.
 
     `place` and `word` are the text's words that the template has too, `times` how often it has each. Every stretch that can
@@ -120,10 +169,27 @@ def _best_place(place: np.ndarray, word: np.ndarray, template: np.ndarray, times
     reach = np.cumsum(np.bincount(low, minlength=len(word) + 1) - np.bincount(order + 1, minlength=len(word) + 1))[:-1]
     # The first word matched stands early in the template, or too few are left.
     early = [w for i, w in enumerate(template) if (len(template) - i) / len(template) >= coverage]
+    starts = np.flatnonzero((reach / len(template) >= coverage) & np.isin(word, early))
+    # Words of a fixed part get numbers of their own, in the text only where the whole part stands.
+    word, template, parts = word.copy(), template.copy(), [j for a, b in fixed for j in range(a, b)]
+    for a, b in fixed:
+        ends = max(len(word) - (b - a) + 1, 0)
+        whole = place[b - a - 1 :] - place[:ends] == b - a - 1
+        for j in range(a, b):
+            whole &= word[j - a : ends + j - a] == template[j]
+        there = np.flatnonzero(whole)
+        if not len(there):
+            return 0.0, 0, 0
+        template[a:b] = len(times) + np.arange(a, b)
+        for j in range(a, b):
+            word[there + j - a] = template[j]
     best, wanted = (0, 0, 0, 0), template.tolist()
-    for start in np.flatnonzero((reach / len(template) >= coverage) & np.isin(word, early)):
+    for start in starts:
         stop = np.searchsorted(place, place[start] + size)
         matched = align(word[start:stop].tolist(), wanted)
+        at = {j: place[start + i] for i, j in matched}
+        if not matched or not all(j in at for j in parts) or parts and at[parts[-1]] - at[parts[0]] > parts[-1] - parts[0] + BETWEEN_FIXED:
+            continue
         first, last = int(place[start + matched[0][0]]), int(place[start + matched[-1][0]]) + 1
         best = max(best, (len(matched), first - last, -first, last))
         if best[:2] == (len(template), -len(template)):
