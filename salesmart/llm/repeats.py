@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.columns import add_columns, pieces
@@ -21,6 +21,8 @@ WINDOW = 13
 MINIMISER = 3
 #: Text of the documents for each bucket; a bucket's task holds about ten times as much.
 BUCKET_BYTES = 8 << 20
+#: Windows that a bucket's task holds at a time, about 100 bytes each while they are sorted.
+MOST_WINDOWS = 3_000_000
 _LAST = (1 << 63) - 1
 _RUN = np.dtype([("id", "<i8"), ("copy", "<i4"), ("first", "<i4"), ("words", "<i4")])
 _SECOND_BASE = 0xA0761D6478BD642F
@@ -35,7 +37,11 @@ def remove_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text",
 
     Consecutive windows of a document that share a minimiser (the least fingerprint of
     three words in the window) travel as one packed string to the minimiser's bucket. There
-    all windows are sorted by their 128-bit fingerprints, so equal ones meet.
+    windows are sorted by their 128-bit fingerprints, so equal ones meet.
+
+    No task holds all copies of a passage. Of those in one slice of the documents only the copy
+    with the smallest id goes to the bucket, and the bucket's task drops the others as they come. If the
+    different windows of a bucket are too many for its memory, Spark compares what is left of them.
 
     The text column is replaced, and `n_words` (before) and `n_removed` are added. Null
     texts stay null and have no words. A null id counts as larger than any
@@ -48,8 +54,12 @@ def remove_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text",
         "_id": F.coalesce(F.col(id).cast("long"), F.lit(_LAST)), "_copy": F.hash(text)})
     packed = keyed.select("_id", "_copy", text).mapInArrow(
         lambda batches: _pack(batches, window, buckets), "bucket int, runs binary, words binary")
+    most = MOST_WINDOWS
+    least = F.min("_id").over(Window.partitionBy("settled", "one", "two"))
     spans = (packed.repartitionById(buckets, F.col("bucket"))
-             .mapInArrow(lambda batches: _repeated(batches, window), "_id long, _copy int, first int, last int")
+             .mapInArrow(lambda batches: _repeated(batches, window, most),
+                         "settled boolean, one long, two long, _id long, _copy int, first int, last int")
+             .withColumn("least", least).where(F.col("settled") | (F.col("least") < F.col("_id")))
              .groupBy("_id", "_copy").agg(F.collect_list("first").alias("_first"), F.collect_list("last").alias("_last")))
     return _cut(keyed.join(spans, ["_id", "_copy"], "left"), text).select(
         *[c for c in documents.columns if c.lower() not in ("n_words", "n_removed")], "n_words", "n_removed")
@@ -62,7 +72,17 @@ def _pack(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Itera
         starts = window_starts(words, window)
         if not len(starts):
             continue
-        least = sliding_minimum(window_hashes(word_hashes(words), MINIMISER), window - MINIMISER + 1)[starts]
+        hashes = word_hashes(words)
+        owner = np.searchsorted(words.first, starts, side="right") - 1
+        id, copy = piece.column(0).to_numpy()[owner], piece.column(1).to_numpy()[owner]
+        later = _later(window_hashes(hashes, window)[starts], window_hashes(hashes, window, _SECOND_BASE)[starts], id)
+        if later.any():
+            spans = _spans(id[later], copy[later], (starts - words.first[owner])[later], window)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([int(spans["id"][0] % buckets)], pa.int32()), pa.array([compress(_columns(spans))], pa.binary()),
+                 pa.array([None], pa.binary())], names=["bucket", "runs", "words"])
+            starts = starts[~later]
+        least = sliding_minimum(window_hashes(hashes, MINIMISER), window - MINIMISER + 1)[starts]
         begins = np.flatnonzero(np.r_[True, (np.diff(starts) != 1) | (least[1:] != least[:-1])])
         windows = np.diff(np.r_[begins, len(starts)])
         bucket = (least[begins] % np.uint64(buckets)).astype(np.int64)
@@ -108,25 +128,49 @@ def _rows(content: bytes) -> np.ndarray:
     return runs
 
 
-def _repeated(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Stretches of words whose windows also occur under a smaller id, for all runs of a bucket."""
+def _repeated(batches: Iterator[pa.RecordBatch], window: int, most: int) -> Iterator[pa.RecordBatch]:
+    """Stretches of words whose windows also occur under a smaller id, for all runs of a bucket.
+
+    Those are settled. If more than half of `most` windows are left that have no smaller id so far, they are
+    passed on one by one with their fingerprints, and so are all that are left at the end.
+    """
     expand = zstandard.ZstdDecompressor().decompress
-    found = []
+    held, size, passed_on = [], 0, False
     for batch in batches:
         for runs, spelt in zip(batch.column(1), batch.column(2)):
             runs = _rows(expand(runs.as_py()))
-            words = find_words(pa.array([expand(spelt.as_py())], pa.binary()))
-            hashes = word_hashes(words)
-            count = runs["words"].astype(np.int64) - window + 1
-            at = ranges(np.cumsum(runs["words"], dtype=np.int64) - runs["words"], count)
-            own = np.repeat(np.arange(len(runs)), count)
-            place = runs["first"][own] + ranges(np.zeros(len(runs), np.int64), count)
-            found.append((window_hashes(hashes, window)[at], window_hashes(hashes, window, _SECOND_BASE)[at],
-                          runs["id"][own], runs["copy"][own], place.astype(np.int32)))
-    if not found:
-        return
-    one, two, id, copy, place = (np.concatenate(x) for x in zip(*found))
-    del found
+            if not spelt.is_valid:
+                yield from _settled(runs)
+                continue
+            held.append(_windows(runs, expand(spelt.as_py()), window))
+            size += len(held[-1][0])
+            if size > most:
+                spans, left = _settle(held, window)
+                yield from _settled(spans)
+                held, size = [left], len(left[0])
+                if size > most // 2:
+                    yield from _open(left, window)
+                    held, size, passed_on = [], 0, True
+    if held:
+        spans, left = _settle(held, window)
+        yield from _settled(spans)
+        if passed_on:
+            yield from _open(left, window)
+
+
+def _windows(runs: np.ndarray, spelt: bytes, window: int) -> tuple[np.ndarray, ...]:
+    """Two fingerprints, id, copy and place of each window of some runs."""
+    hashes = word_hashes(find_words(pa.array([spelt], pa.binary())))
+    count = runs["words"].astype(np.int64) - window + 1
+    at = ranges(np.cumsum(runs["words"], dtype=np.int64) - runs["words"], count)
+    own = np.repeat(np.arange(len(runs)), count)
+    place = runs["first"][own] + ranges(np.zeros(len(runs), np.int64), count)
+    return (window_hashes(hashes, window)[at], window_hashes(hashes, window, _SECOND_BASE)[at],
+            runs["id"][own], runs["copy"][own], place.astype(np.int32))
+
+
+def _later(one: np.ndarray, two: np.ndarray, id: np.ndarray) -> np.ndarray:
+    """Which windows also occur under a smaller id."""
     order = np.argsort(one)
     same = one[order][1:] == one[order][:-1]
     if (same & (two[order][1:] != two[order][:-1])).any():
@@ -134,17 +178,45 @@ def _repeated(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Rec
         same = (one[order][1:] == one[order][:-1]) & (two[order][1:] == two[order][:-1])
     groups = np.flatnonzero(np.r_[True, ~same])
     smallest = np.repeat(np.minimum.reduceat(id[order], groups), np.diff(np.r_[groups, len(order)]))
-    repeated = np.sort(order[smallest < id[order]])
-    if not len(repeated):
-        return
-    id, copy, place = id[repeated], copy[repeated], place[repeated]
-    begins = np.flatnonzero(np.r_[True, (np.diff(place) != 1) | (id[1:] != id[:-1]) | (copy[1:] != copy[:-1])])
-    last = place[np.r_[begins[1:], len(place)] - 1] + window
-    for i in range(0, len(begins), 100_000):
-        part = begins[i : i + 100_000]
+    later = np.zeros(len(id), bool)
+    later[order] = smallest < id[order]
+    return later
+
+
+def _settle(held: list[tuple[np.ndarray, ...]], window: int) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+    """The stretches that windows with a smaller id elsewhere make up, and the other windows."""
+    columns = tuple(np.concatenate(x) for x in zip(*held))
+    held.clear()
+    later = _later(*columns[:3])
+    return _spans(*(x[later] for x in columns[2:]), window), tuple(x[~later] for x in columns)
+
+
+def _spans(id: np.ndarray, copy: np.ndarray, place: np.ndarray, window: int) -> np.ndarray:
+    """Windows that follow one another in a document, as one stretch."""
+    begins = np.flatnonzero(np.r_[True, (np.diff(place) != 1) | (id[1:] != id[:-1]) | (copy[1:] != copy[:-1])][: len(id)])
+    spans = np.zeros(len(begins), _RUN)
+    spans["id"], spans["copy"], spans["first"] = id[begins], copy[begins], place[begins]
+    if len(begins):
+        spans["words"] = place[np.r_[begins[1:], len(place)] - 1] + window - place[begins]
+    return spans
+
+
+def _settled(spans: np.ndarray) -> Iterator[pa.RecordBatch]:
+    # Their fingerprints only spread them over the tasks.
+    return _stretches(True, spans["id"] ^ spans["copy"], spans["first"].astype(np.int64), spans["id"], spans["copy"], spans["first"],
+                      spans["first"] + spans["words"])
+
+
+def _open(windows: tuple[np.ndarray, ...], window: int) -> Iterator[pa.RecordBatch]:
+    one, two, id, copy, place = windows
+    return _stretches(False, one.view(np.int64), two.view(np.int64), id, copy, place, place + np.int32(window))
+
+
+def _stretches(settled: bool, *columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for i in range(0, len(columns[0]), 100_000):
+        part = [pa.array(np.ascontiguousarray(x[i : i + 100_000])) for x in columns]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(id[part]), pa.array(copy[part]), pa.array(place[part]), pa.array(last[i : i + 100_000].astype(np.int32))],
-            names=["_id", "_copy", "first", "last"])
+            [pa.array(np.full(len(part[0]), settled)), *part], names=["settled", "one", "two", "_id", "_copy", "first", "last"])
 
 
 def _cut(documents: DataFrame, text: str) -> DataFrame:
