@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import contamination, licenses, pieces, quality, repeats, shards, similarity, token_counts, token_files, toxicity, warc
+from salesmart.llm import (
+    contamination, credentials, licenses, phrases, pieces, quality, repeats, shards, similarity, token_counts, token_files, toxicity, warc,
+)
 
 CONTEXT_TOKENS = 1024
 TOXIC_SCORE = 0.7
@@ -106,3 +108,18 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     best = F.try_element_at("licenses", F.lit(1))
     return found.select("doc_id", best["name"].alias("license"), best["coverage"].alias("coverage"),
                         best["first"].alias("first_word"), F.transform("licenses", lambda x: x["name"]).alias("all_licenses"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, keys and tokens in each document: how many of the usual kinds, and the places of all."""
+    found = credentials.find_secrets(_texts(spark, folder))
+    usual = ("assign", "access", "hex")
+    counts = [F.size(F.filter("secrets", lambda x, kind=kind: x["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in usual]
+    places = [F.array_join(F.transform(x, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+              for x in (F.filter("secrets", lambda x: x["kind"].isin(*usual)), F.col("secrets"))]
+    return found.select("doc_id", *counts, F.sha2(places[0], 256).alias("base_sha256"), places[1].alias("spans"))
+
+
+def language_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The fixed phrases of each language in the corpus."""
+    return phrases.find_phrases(table(spark, folder, "documents"))
