@@ -114,7 +114,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Passwords, keys and tokens in each document: how many of the usual kinds, and the places of all."""
     found = credentials.find_secrets(_texts(spark, folder))
     usual = ("assign", "access", "hex")
-    counts = [F.size(F.filter("secrets", lambda x, kind=kind: x["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in usual]
+    kinds = F.col("secrets.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in usual]
     places = [F.array_join(F.transform(x, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
               for x in (F.filter("secrets", lambda x: x["kind"].isin(*usual)), F.col("secrets"))]
     return found.select("doc_id", *counts, F.sha2(places[0], 256).alias("base_sha256"), places[1].alias("spans"))
