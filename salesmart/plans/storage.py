@@ -99,7 +99,7 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.current(name) or self.path(name))
 
-    def publish(self, df: DataFrame, name: str) -> int:
+    def publish(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> int:
         """Replace the table, schema included, by a new version beside the current one; returns the rows written.
 
         Readers see the new version once it is whole, so a write that fails or stops leaves the table as it
@@ -107,7 +107,7 @@ class Warehouse:
         """
         found, _ = self._versions(name) or ([], [])
         number = int(found[-1].removeprefix(VERSION)) + 1 if found else 1
-        return self._write(df, f"{name}/{VERSION}{number:08d}", "errorifexists")
+        return self._write(df, f"{name}/{VERSION}{number:08d}", "errorifexists", partition_by)
 
     def _write(self, df: DataFrame, name: str, mode: str, partition_by: tuple[str, ...] = ()) -> int:
         obs = Observation(f"rows_{name}_{mode}")
