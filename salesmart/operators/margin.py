@@ -132,10 +132,13 @@ def gm_residual(fact: DataFrame) -> DataFrame:
     """SUM(rev - qty x round(rev / qty, 12)) over lines with a non-zero quantity.
 
     An amount, not a percentage: zero apart from the rounding of the unit
-    price. The unit price is held as DECIMAL(23,12) and the quantity as
-    DECIMAL(14,4) so that their product keeps all sixteen places.
+    price. The whole and the fractional part of the unit price are taken off
+    one after the other, so that no product or difference exceeds 38 digits.
     """
-    unit = F.round(F.try_divide(_rev(), _qty()), 12).cast("decimal(23,12)")
-    term = F.when(_qty().isNotNull() & (_qty() != 0), _rev() - _qty().cast("decimal(14,4)") * unit)
+    unit = F.round(F.try_divide(_rev(), _qty()), 12).cast("decimal(30,12)")
+    fraction = (unit % F.lit(1)).cast("decimal(13,12)")
+    whole = (unit - fraction).cast("decimal(18,0)")
+    rest = (_rev() - _qty().cast("decimal(14,4)") * whole).cast("decimal(22,8)")
+    term = F.when(_qty().isNotNull() & (_qty() != 0), rest - _qty().cast("decimal(14,4)") * fraction)
     df = _monthly(fact, F.sum(term).cast("decimal(38,12)").alias("gross_margin"))
     return _ordered(df.select("company", "revenue_month", "total_revenue", "gross_margin"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart import config
 from salesmart.operators import cohorts as CO
+from salesmart.operators import drivers, history, restatement
 from salesmart.operators import hierarchy as HI
 from salesmart.operators import logs as LG
 from salesmart.operators import merge as MG
@@ -128,6 +129,27 @@ def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read(W.DIM_CUSTOMER)
 
 
+def dim_customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the customers' versions and return them."""
+    wh = _wh(spark, folder)
+    wh.publish(history.dim_customer_history(read_table(spark, folder, config.CUSTOMER)), W.DIM_CUSTOMER_HISTORY)
+    return wh.read(W.DIM_CUSTOMER_HISTORY)
+
+
+def rep_credit_at_order_date(spark: SparkSession, folder: str) -> DataFrame:
+    s = read_staging(spark, folder)
+    return history.rep_credit_at_order_date(s.line, s.header, history.dim_customer_history(s.customer))
+
+
+def revenue_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return drivers.revenue_change_drivers(_fact(spark, folder))
+
+
+def repeat_delivery_impact(spark: SparkSession, folder: str) -> DataFrame:
+    s = read_staging(spark, folder)
+    return restatement.repeat_delivery_impact(S.fct_sales_transaction(s), s.line, s.header)
+
+
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
     wh.overwrite(S.dim_product(read_staging(spark, folder).item), W.DIM_PRODUCT)

@@ -24,6 +24,7 @@ from salesmart.sources.staging import Staging
 
 ENTITY_HIERARCHY = "entity_hierarchy"
 DIM_CUSTOMER = "dim_customer"
+DIM_CUSTOMER_HISTORY = "dim_customer_history"
 DIM_PRODUCT = "dim_product"
 DIM_SALESREP = "dim_salesrep"
 DIM_DATE = "dim_date"
