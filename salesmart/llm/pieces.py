@@ -11,10 +11,12 @@ import hashlib
 import math
 import struct
 from array import array
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.llm.columns import add_columns, lists
@@ -24,6 +26,8 @@ from salesmart.llm.words import ranges
 MARKER = "▁"
 #: How much worse than the worst piece a character is that no piece holds.
 UNKNOWN_PENALTY = 10.0
+#: Words that a worker remembers, about 250 bytes each.
+REMEMBERED = 200_000
 
 
 @dataclass
@@ -172,24 +176,17 @@ def _memo(vocabulary: Vocabulary) -> PretokenMemo:
     if key not in _memos:
         segment = Segmenter(vocabulary)
         _memos[key] = PretokenMemo(
-            lambda text: array("i", segment(MARKER + text.replace(" ", MARKER))).tobytes(), adds_space=True)
+            lambda text: array("i", segment(MARKER + text.replace(" ", MARKER))).tobytes(), adds_space=True, remembered=REMEMBERED)
     return _memos[key]
 
 
 def encode(documents: DataFrame, model: str, text: str = "text") -> DataFrame:
     """Add `piece_ids`, the most likely segmentation of each whole text. Null and empty texts have none.
 
-    No piece goes on after the end of a word, so every distinct word is segmented once in each worker.
+    No piece goes on after the end of a word, so a worker segments a word once for as long as it remembers it.
     """
-    vocabulary = documents.sparkSession.sparkContext.broadcast(Vocabulary.read(model))
-
-    def ids(column: pa.Array) -> list:
-        memo = _memo(vocabulary.value)
-        found = [b"".join(memo.of(x)) if x else b"" for x in column.to_pylist()]
-        values = pa.array(np.frombuffer(b"".join(found), np.int32))
-        return [lists(values, np.array([len(x) // 4 for x in found], np.int64))]
-
-    return add_columns(documents, "piece_ids array<int>", ids, text)
+    ids = _encoder(documents.sparkSession, Vocabulary.read(model))
+    return add_columns(documents, "piece_ids array<int>", lambda column: [ids(column)], text)
 
 
 def decode(encoded: DataFrame, model: str, ids: str = "piece_ids") -> DataFrame:
@@ -197,11 +194,39 @@ def decode(encoded: DataFrame, model: str, ids: str = "piece_ids") -> DataFrame:
 
     A null list gives null. Texts that hold the marker character itself come back with a space in its place.
     """
-    spark: SparkSession = encoded.sparkSession
-    surfaces = Vocabulary.read(model).surfaces()
+    texts = _decoder(encoded.sparkSession, Vocabulary.read(model))
+    return add_columns(encoded, "decoded string", lambda column: [texts(column)], ids)
+
+
+def encode_checked(documents: DataFrame, model: str, text: str = "text") -> DataFrame:
+    """Add `piece_ids` and `restored`, whether they decode to the text again, in one pass; a null text counts as empty."""
+    vocabulary = Vocabulary.read(model)
+    ids, texts = _encoder(documents.sparkSession, vocabulary), _decoder(documents.sparkSession, vocabulary)
+
+    def both(column: pa.Array) -> list:
+        found = ids(column)
+        return [found, pc.equal(texts(found), pc.fill_null(column.cast(pa.string()), ""))]
+
+    return add_columns(documents, "piece_ids array<int>, restored boolean", both, text)
+
+
+def _encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[pa.Array], pa.ListArray]:
+    shared = spark.sparkContext.broadcast(vocabulary)
+
+    def ids(column: pa.Array) -> pa.ListArray:
+        memo = _memo(shared.value)
+        found = [b"".join(memo.of(x)) if x else b"" for x in column.to_pylist()]
+        values = pa.array(np.frombuffer(b"".join(found), np.int32))
+        return lists(values, np.array([len(x) // 4 for x in found], np.int64))
+
+    return ids
+
+
+def _decoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    surfaces = vocabulary.surfaces()
     shared = spark.sparkContext.broadcast((b"".join(surfaces), np.array([len(x) for x in surfaces])))
 
-    def texts(column: pa.Array) -> list:
+    def texts(column: pa.Array) -> pa.Array:
         surface, length = shared.value
         own = column.flatten().to_numpy()
         counts = np.array([len(x) if x.is_valid else 0 for x in column])
@@ -209,6 +234,6 @@ def decode(encoded: DataFrame, model: str, ids: str = "piece_ids") -> DataFrame:
         data = np.frombuffer(surface, np.uint8)[ranges((np.cumsum(length) - length)[own], sizes)].tobytes()
         ends = np.r_[0, np.cumsum(sizes)][np.r_[0, np.cumsum(counts)]]
         decoded = [data[a:b].decode(errors="replace").removeprefix(" ") for a, b in zip(ends, ends[1:])]
-        return [pa.array([x if v else None for x, v in zip(decoded, column.is_valid().to_pylist())], pa.string())]
+        return pa.array([x if v else None for x, v in zip(decoded, column.is_valid().to_pylist())], pa.string())
 
-    return add_columns(encoded, "decoded string", texts, ids)
+    return texts

@@ -43,9 +43,7 @@ class PretokenMemo(dict):
         """Results for the pre-tokens of a text, in order."""
         if len(self) > self.remembered:
             self.clear()
-        if self.adds_space and text[:1] == " ":
-            return [self.encode(text)]
-        if _SPACE_AFTER_SPACE.search(text):
+        if text[:1] == " " or _SPACE_AFTER_SPACE.search(text):
             head, *rest = _ENDS.split(text)
             rest = [x[1:] for x in rest]
         else:

@@ -65,8 +65,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; a third of the labelled ones are held out from training, so they measure it."""
     documents = _texts(spark, folder)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    classifier = toxicity.train(documents, table(spark, folder, "labels").where(~held_out))
-    return toxicity.score(documents, classifier).select(
+    scorer = toxicity.train(documents, table(spark, folder, "labels").where(~held_out))
+    return toxicity.score(documents, scorer).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
 
 
@@ -90,11 +90,8 @@ def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as SentencePiece ids, and whether they decode to the text again."""
-    model = tokenizer_path("piece_bpe_32k.model")
-    decoded = pieces.decode(pieces.encode(_texts(spark, folder), model), model)
-    return decoded.select(
-        "doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids",
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+    encoded = pieces.encode_checked(_texts(spark, folder), tokenizer_path("piece_bpe_32k.model"))
+    return encoded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", "restored")
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.columns import add_columns
+from salesmart.llm.columns import add_columns, pieces
 from salesmart.llm.words import ALPHANUMERIC, Words, find_words, ranges, word_hashes
 
 BUCKETS = 1 << 19
@@ -20,6 +21,8 @@ GRAMS = (3, 4, 5)
 STRETCH = 8
 #: Most labelled documents of each class that the classifier learns from.
 SAMPLE_PER_CLASS = 2500
+#: Most text that it learns from; about twenty times as much memory is needed for that.
+SAMPLE_BYTES = 24 << 20
 #: Weight of the clean class as a whole; above one half, since a wrong rejection costs a good document.
 CLEAN_WEIGHT = 0.6
 _GAP = pa.scalar(b" ", pa.large_binary()), pa.scalar(b"", pa.large_binary())
@@ -148,10 +151,11 @@ def _stretches(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train(documents: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", label: str = "toxic",
-          per_class: int = SAMPLE_PER_CLASS) -> Classifier:
+          per_class: int = SAMPLE_PER_CLASS) -> Scorer:
     """Fit the classifier on up to `per_class` labelled documents of each class, those whose ids have the smallest hashes.
 
-    Rows without id, text or label are left out. A document labelled both ways is toxic.
+    Of those, the first `SAMPLE_BYTES` of text count. One task learns from them, and only what each n-gram is worth, 2 MB, comes back.
+    Rows without id, text or label are left out. A document labelled both ways is toxic. Without any labelled text every text scores 0.5.
     """
     known = (labels.where(F.col(id).isNotNull() & F.col(label).isNotNull())
              .groupBy(id).agg(F.max(label).cast("int").alias("_label")))
@@ -159,12 +163,25 @@ def train(documents: DataFrame, labels: DataFrame, id: str = "doc_id", text: str
     for value in (0, 1):
         part = known.where(F.col("_label") == value).orderBy(F.xxhash64(id), id).limit(per_class)
         chosen = part if chosen is None else chosen.unionByName(part)
-    rows = (documents.select(id, text).where(F.col(text).isNotNull()).join(F.broadcast(chosen), id)
-            .orderBy(id, text).select(text, "_label").toArrow())
-    return Classifier.fit(rows.column(0).combine_chunks(), rows.column(1).to_numpy() == 1)
+    rows = documents.select(id, text).where(F.col(text).isNotNull()).join(F.broadcast(chosen), id)
+    ordered = rows.repartition(1).sortWithinPartitions(F.xxhash64(id), id, text).select(text, "_label")
+    learned = ordered.mapInArrow(_learn, "worth binary, bias double").first()
+    return Scorer(np.frombuffer(learned["worth"], np.float32), learned["bias"]) if learned else Scorer(np.zeros(BUCKETS, np.float32), 0.0)
 
 
-def score(documents: DataFrame, classifier: Classifier, text: str = "text") -> DataFrame:
+def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    texts, labels, left = [], [], SAMPLE_BYTES
+    for batch in pieces(batches, 0, SAMPLE_BYTES // 64):
+        if left > 0:
+            texts.append(batch.column(0).cast(pa.large_binary()))
+            labels.append(batch.column(1).to_numpy() == 1)
+            left -= pc.sum(pc.binary_length(texts[-1])).as_py()
+    if texts:
+        scorer = Classifier.fit(pa.concat_arrays(texts), np.concatenate(labels)).scorer()
+        yield pa.RecordBatch.from_pydict({"worth": [scorer.worth.tobytes()], "bias": [float(scorer.bias)]})
+
+
+def score(documents: DataFrame, scorer: Scorer, text: str = "text") -> DataFrame:
     """Add `score`, the probability from 0 to 1 that a whole text is toxic. Null texts score as empty ones."""
-    scorer = documents.sparkSession.sparkContext.broadcast(classifier.scorer())
-    return add_columns(documents, "score double", lambda column: [pa.array(scorer.value(column))], text)
+    shared = documents.sparkSession.sparkContext.broadcast(scorer)
+    return add_columns(documents, "score double", lambda column: [pa.array(shared.value(column))], text)
