@@ -23,6 +23,8 @@ MINIMISER = 3
 BUCKET_BYTES = 8 << 20
 #: Windows that a bucket's task holds at a time, about 100 bytes each while they are sorted.
 MOST_WINDOWS = 3_000_000
+#: Words whose bytes are copied at a time.
+SPELT_AT_ONCE = 100_000
 _LAST = (1 << 63) - 1
 _RUN = np.dtype([("id", "<i8"), ("copy", "<i4"), ("first", "<i4"), ("words", "<i4")])
 _SECOND_BASE = 0xA0761D6478BD642F
@@ -109,7 +111,13 @@ def _spell(words: Words, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of some words, a space after each, and where each ends."""
     length = (words.end - words.start)[which] + 1
     ends = np.cumsum(length)
-    spelt = np.append(words.data, np.uint8(32))[ranges(words.start[which], length)]
+    data, spelt = np.append(words.data, np.uint8(32)), np.empty(ends[-1] if len(ends) else 0, np.uint8)
+    # In parts, as the place of each byte takes far more memory than the byte.
+    for a in range(0, len(which), SPELT_AT_ONCE):
+        part = slice(a, a + SPELT_AT_ONCE)
+        first = ends[a] - length[a]
+        taken = data[ranges(words.start[which[part]], length[part])]
+        spelt[first : first + len(taken)] = taken
     spelt[ends - 1] = 32
     return spelt, ends
 

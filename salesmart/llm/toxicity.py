@@ -122,19 +122,17 @@ def _grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
     data = np.concatenate([[np.uint8(32)], np.where(ALPHANUMERIC[words.data], words.data, np.uint8(32)), np.full(16, 32, np.uint8)])
     eights = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
     length = words.end - words.start
-    keys, owners = [], []
-    for n in GRAMS:
-        count = np.maximum(length + 3 - n, 0)
-        at = ranges(words.start, count)
-        chunk = eights[at] & np.uint64((1 << 8 * n) - 1)
-        keys.append(_bucket(chunk * np.uint64(8) + np.uint64(n)))
-        owners.append(np.repeat(np.arange(len(length)), count))
+    counts = [np.maximum(length + 3 - n, 0) for n in GRAMS]
+    total = sum(counts) + 1
+    grams, free = np.empty(int(total.sum()), np.int32), np.cumsum(total) - total
+    for n, count in zip(GRAMS, counts):
+        chunk = eights[ranges(words.start, count)] & np.uint64((1 << 8 * n) - 1)
+        grams[ranges(free, count)] = _bucket(chunk * np.uint64(8) + np.uint64(n))
+        free += count
     # The whole word, by its first and last bytes and its length.
     ends = eights[np.maximum(words.end + 1 - 8, 0)] >> np.uint64(8)
-    keys.append(_bucket(eights[words.start + 1] ^ (ends * _SPREAD) ^ length.astype(np.uint64)))
-    owners.append(np.arange(len(length)))
-    order = np.argsort(np.concatenate(owners), kind="stable")
-    return np.concatenate(keys)[order], np.bincount(np.concatenate(owners), minlength=len(length))
+    grams[free] = _bucket(eights[words.start + 1] ^ (ends * _SPREAD) ^ length.astype(np.uint64))
+    return grams, total
 
 
 def _bucket(x: np.ndarray) -> np.ndarray:
