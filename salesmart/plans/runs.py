@@ -409,16 +409,15 @@ def etl_error_log(spark: SparkSession, folder: str) -> DataFrame:
 # ---- streams ------------------------------------------------------------------------------
 
 def streaming_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the delivered order lines through the monthly revenue job and return its totals.
+    """Stream the delivered order lines and headers through the monthly revenue job and return its totals.
 
-    Progress and increments lie at fixed places for each source folder, so a later run
+    Its state lies at a fixed place for each source folder, so a later run
     goes on where the last one ended and counts every line once.
     """
     from salesmart.streaming import monthly_revenue as MR
 
-    wh = _wh(spark, folder)
+    state = _wh(spark, folder).path("monthly_revenue")
     # Streams take a folder or a pattern; as a pattern, the name also fits a table that is a single file.
-    query = MR.start(spark, f"{folder}/{{{config.LINE}.parquet}}", read_table(spark, folder, config.HEADER),
-                     wh.path(MR.INCREMENTS), wh.path(f"{MR.INCREMENTS}_progress"))
-    query.awaitTermination()
-    return MR.current_totals(spark.read.parquet(wh.path(MR.INCREMENTS)))
+    lines, headers = (f"{folder}/{{{name}.parquet}}" for name in (config.LINE, config.HEADER))
+    MR.start(spark, lines, headers, state).awaitTermination()
+    return MR.current_totals(spark, state)

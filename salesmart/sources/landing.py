@@ -86,7 +86,8 @@ def _overlong(values: F.Column, max_length: int) -> F.Column:
 
 
 def file_checks(landing: DataFrame, prefix: str = "", max_length: int = config.MAX_FIELD_LENGTH,
-                delimiter: str = config.DEFAULT_DELIMITER, parsed: DataFrame | None = None) -> DataFrame:
+                delimiter: str = config.DEFAULT_DELIMITER, parsed: DataFrame | None = None,
+                earlier: DataFrame | None = None) -> DataFrame:
     """Per taken file: its header, counts and the first reason it cannot load (NULL if it can).
 
     Reasons are checked in this order: a table name shared with another
@@ -95,7 +96,9 @@ def file_checks(landing: DataFrame, prefix: str = "", max_length: int = config.M
 
     `parsed` may pass the taken files' lines already parsed (as by
     parsed_lines; `_raw` is needed on header lines only), so a load job
-    parses the text once for its checks and its writes.
+    parses the text once for its checks and its writes. `earlier` may name
+    files of earlier loads and their tables (`file_name`, `table_name`),
+    whose names are taken too.
     """
     manifest = ingest_manifest(landing, prefix)
     if parsed is None:
@@ -108,7 +111,8 @@ def file_checks(landing: DataFrame, prefix: str = "", max_length: int = config.M
         F.count(F.when(F.size("fields") != F.col("_width"), F.lit(1))).alias("ragged_lines"),
         F.sum(_overlong(F.col("fields"), max_length)).alias("_overlong_data"),
     )
-    shared = manifest.groupBy("table_name").agg(F.count(F.lit(1)).alias("_same_name"))
+    named = manifest if earlier is None else manifest.unionByName(earlier.select("file_name", "table_name")).distinct()
+    shared = named.groupBy("table_name").agg(F.count(F.lit(1)).alias("_same_name"))
     j = (manifest.join(shared, "table_name").join(h, "file_name", "left").join(per_file, "file_name", "left"))
     overlong = F.coalesce(F.col("_overlong_data"), F.lit(0)) + F.coalesce(
         _overlong(F.col("header"), max_length), F.lit(0))

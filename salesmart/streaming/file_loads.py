@@ -7,11 +7,16 @@ the folder load on its whole files. Outcomes and log rows are written to a
 partition of their batch id, so a batch replayed after a stop rewrites the
 same rows instead of adding them again, and staging tables are replaced
 whole, which is idempotent too.
+
+The outcomes are also the register of taken table names. A file whose table
+name belongs to a file of an earlier batch fails, and the earlier file's success is
+withdrawn, so that the outcomes are those of one load of all files. The earlier file's table
+stays, as a failed load keeps the table it finds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -38,7 +43,8 @@ def start(spark: SparkSession, wh: Warehouse, landing_folder: str, checkpoint: s
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         run = LoadRun(spark, wh, job_name=job_name)
-        outcomes, job_rows, err_rows = run.load(batch)
+        earlier = wh.read(OUTCOMES).where(F.col("batch_id") < batch_id) if wh.exists(OUTCOMES) else None
+        outcomes, job_rows, err_rows = run.load(batch, earlier)
         _write_partition(outcomes, wh.path(OUTCOMES), batch_id)
         _write_partition(spark.createDataFrame(job_rows, JOB_LOG_SCHEMA), wh.path(config.JOB_LOGS), batch_id)
         _write_partition(spark.createDataFrame(err_rows, ERROR_LOG_SCHEMA), wh.path(config.ERROR_LOGS), batch_id)
@@ -49,5 +55,11 @@ def start(spark: SparkSession, wh: Warehouse, landing_folder: str, checkpoint: s
 
 
 def outcomes(wh: Warehouse) -> DataFrame:
-    """Per-file outcomes of every batch loaded so far."""
-    return wh.read(OUTCOMES).drop("batch_id")
+    """Per-file outcomes of every batch loaded so far; files that share a table name have all failed."""
+    found = wh.read(OUTCOMES)
+    files = F.size(F.collect_set("file_name").over(Window.partitionBy("table_name")))
+    clash = files > 1
+    return found.select(
+        "file_name", "table_name", F.when(clash, "Failed").otherwise(F.col("status")).alias("status"),
+        F.when(clash, F.lit(0)).otherwise(F.col("record_count")).cast("bigint").alias("record_count"),
+        (clash | F.col("has_error")).alias("has_error"))
