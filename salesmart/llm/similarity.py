@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.columns import lists, pieces
-from salesmart.llm.shards import new_folder
+from salesmart.llm.shards import new_folder, shuffles_released
 from salesmart.llm.words import find_words, window_hashes, window_starts, word_hashes
 from salesmart.plans.storage import checkpoint_dir
 
@@ -44,9 +44,19 @@ def similar_groups(documents: DataFrame, id: str = "doc_id", text: str = "text")
     Sets are told apart by 64-bit fingerprints. Only the order of the shingles, never a result,
     depends on which of them are known to be frequent.
     """
-    spark = documents.sparkSession
+    with shuffles_released(documents.sparkSession):
+        sets, groups = _sets_and_groups(documents.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")))
+    labelled = sets.select("id", "set", "n").join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
+    smallest = labelled.where("n > 0").groupBy("group").agg(F.min("id").alias("smallest"))
+    return labelled.join(smallest, "group", "left").select(
+        F.col("id").alias(id), F.col("n").alias("n_shingles"),
+        F.when((F.col("n") > 0) & F.col("id").isNotNull(), F.col("smallest")).otherwise(F.col("id")).alias("component_id"))
+
+
+def _sets_and_groups(source: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every document's set, and the group of each set that is linked with another."""
+    spark = source.sparkSession
     folder = new_folder(spark, "similar-groups")
-    source = documents.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
     frequent = spark.sparkContext.broadcast(_frequent_shingles(source))
     sets = _stored(source.mapInArrow(
         lambda batches: _sets(batches, frequent.value),
@@ -60,13 +70,7 @@ def similar_groups(documents: DataFrame, id: str = "doc_id", text: str = "text")
         near = near.unionByName(_linked(hubs, _whole_sets(source, sets, hubs, frequent))).checkpoint()
     between = _stored(_pairs_between_groups(listed, near, sets.where("id is not null")), folder, "between")
     further = _linked(between, _whole_sets(source, sets, between, frequent))
-    groups = connected(near.unionByName(further))
-
-    labelled = sets.select("id", "set", "n").join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
-    smallest = labelled.where("n > 0").groupBy("group").agg(F.min("id").alias("smallest"))
-    return labelled.join(smallest, "group", "left").select(
-        F.col("id").alias(id), F.col("n").alias("n_shingles"),
-        F.when((F.col("n") > 0) & F.col("id").isNotNull(), F.col("smallest")).otherwise(F.col("id")).alias("component_id"))
+    return sets, connected(near.unionByName(further))
 
 
 def one_of_each_group(documents: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
