@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart import config
@@ -27,5 +30,15 @@ def checked_broadcast_of_derived(df: DataFrame, max_rows: int = config.MAX_BROAD
     The table is written once to the shared checkpoint folder, so the size
     check and the join read the stored rows instead of deriving them twice.
     """
+    return bounded_broadcast(stored_once(df), max_rows)
+
+
+def stored_once(df: DataFrame) -> DataFrame:
+    """The same rows, written to the shared checkpoint folder, for a frame that is read more than once."""
     checkpoint_dir(df.sparkSession)
-    return bounded_broadcast(df.checkpoint(eager=True), max_rows)
+    return df.checkpoint(eager=True)
+
+
+def same_key(left: str, right: str, columns: Sequence[str]) -> Column:
+    """Join condition between two aliased frames whose keys may be NULL; NULLs are equal."""
+    return reduce(Column.__and__, (F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in columns))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart import config
 from salesmart.operators import cohorts as CO
-from salesmart.operators import drivers, history, restatement
+from salesmart.operators import demand, drivers, history, part_margin, pricing, restatement
 from salesmart.operators import hierarchy as HI
 from salesmart.operators import logs as LG
 from salesmart.operators import merge as MG
@@ -125,7 +125,7 @@ def entity_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
-    wh.overwrite(S.dim_customer(read_staging(spark, folder).customer), W.DIM_CUSTOMER)
+    wh.publish(S.dim_customer(read_staging(spark, folder).customer), W.DIM_CUSTOMER)
     return wh.read(W.DIM_CUSTOMER)
 
 
@@ -150,21 +150,34 @@ def repeat_delivery_impact(spark: SparkSession, folder: str) -> DataFrame:
     return restatement.repeat_delivery_impact(S.fct_sales_transaction(s), s.line, s.header)
 
 
+def discount_leakage(spark: SparkSession, folder: str) -> DataFrame:
+    return pricing.discount_leakage(_fact(spark, folder))
+
+
+def margin_by_part(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the fact with shared-out order costs and report each part's margin from it."""
+    return part_margin.margin_by_part(W.store_costed_fact(_wh(spark, folder), read_staging(spark, folder)))
+
+
+def part_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return demand.part_demand_forecast(_fact(spark, folder))
+
+
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
-    wh.overwrite(S.dim_product(read_staging(spark, folder).item), W.DIM_PRODUCT)
+    wh.publish(S.dim_product(read_staging(spark, folder).item), W.DIM_PRODUCT)
     return wh.read(W.DIM_PRODUCT)
 
 
 def dim_salesrep(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
-    wh.overwrite(S.dim_salesrep(read_staging(spark, folder).salesrep), W.DIM_SALESREP)
+    wh.publish(S.dim_salesrep(read_staging(spark, folder).salesrep), W.DIM_SALESREP)
     return wh.read(W.DIM_SALESREP)
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
-    wh.overwrite(S.dim_date(_fact(spark, folder)), W.DIM_DATE)
+    wh.publish(S.dim_date(_fact(spark, folder)), W.DIM_DATE)
     return wh.read(W.DIM_DATE)
 
 
@@ -318,8 +331,8 @@ def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Store clean and quarantined lines apart; return the quarantined rows with reasons."""
     wh = _wh(spark, folder)
     clean, bad = Q.split_quarantine(read_table(spark, folder, config.LINE))
-    wh.overwrite(clean, "order_line_clean")
-    wh.overwrite(bad, "order_line_quarantine")
+    wh.publish(clean, "order_line_clean")
+    wh.publish(bad, "order_line_quarantine")
     return wh.read("order_line_quarantine")
 
 

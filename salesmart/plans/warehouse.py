@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from salesmart import config
 from salesmart.functions.calendar import month_label
 from salesmart.operators import hierarchy as HI
+from salesmart.operators import part_margin
 from salesmart.operators import repair as RP
 from salesmart.operators import star as S
 from salesmart.operators import validation as V
@@ -32,16 +33,24 @@ FACT = "fct_sales_transaction"
 VALIDATION = "validation_table"
 VALIDATION_DIFF = "validation_diff"
 FACT_BY_MONTH = "fct_sales_transaction_by_month"
+FACT_COSTED = "fct_sales_transaction_costed"
 
 
 def store_entity_hierarchy(wh: Warehouse, staging: Staging) -> tuple[DataFrame, int]:
     """Write the hierarchy snapshot, replacing the previous one; return it as read back."""
-    n = wh.overwrite(HI.company_hierarchy(staging), ENTITY_HIERARCHY)
+    n = wh.publish(HI.company_hierarchy(staging), ENTITY_HIERARCHY)
     return wh.read(ENTITY_HIERARCHY), n
 
 
 def store_fact(wh: Warehouse, staging: Staging) -> int:
-    return wh.overwrite(S.fct_sales_transaction(staging), FACT)
+    return wh.publish(S.fct_sales_transaction(staging), FACT)
+
+
+def store_costed_fact(wh: Warehouse, staging: Staging) -> DataFrame:
+    """Store the fact, and beside it the fact with each line's share of its order's cost; returns the latter."""
+    store_fact(wh, staging)
+    wh.publish(part_margin.with_cost_share(wh.read(FACT)), FACT_COSTED)
+    return wh.read(FACT_COSTED)
 
 
 def register_views(spark: SparkSession, wh: Warehouse, staging: Staging,
@@ -68,9 +77,9 @@ def build_star_schema(spark: SparkSession, wh: Warehouse, staging: Staging) -> D
     _, n_h = store_entity_hierarchy(wh, staging)
     counts = [
         (ENTITY_HIERARCHY, n_h),
-        (DIM_CUSTOMER, wh.overwrite(S.dim_customer(staging.customer), DIM_CUSTOMER)),
-        (DIM_PRODUCT, wh.overwrite(S.dim_product(staging.item), DIM_PRODUCT)),
-        (DIM_SALESREP, wh.overwrite(S.dim_salesrep(staging.salesrep), DIM_SALESREP)),
+        (DIM_CUSTOMER, wh.publish(S.dim_customer(staging.customer), DIM_CUSTOMER)),
+        (DIM_PRODUCT, wh.publish(S.dim_product(staging.item), DIM_PRODUCT)),
+        (DIM_SALESREP, wh.publish(S.dim_salesrep(staging.salesrep), DIM_SALESREP)),
         (FACT, store_fact(wh, staging)),
     ]
     register_views(spark, wh, staging)
@@ -82,10 +91,15 @@ def validation_refresh(spark: SparkSession, wh: Warehouse, staging: Staging, rep
                        tolerance: Decimal | float = 0) -> DataFrame:
     """Fact, then the stored monthly validation table and its comparison with finance figures."""
     store_fact(wh, staging)
-    fact = wh.read(FACT)
-    wh.overwrite(V.gm_order_capped(V.order_caps(fact)), VALIDATION)
+    return store_validation(wh, reported, company_order, tolerance)
+
+
+def store_validation(wh: Warehouse, reported: DataFrame, company_order: Sequence[str] = config.DEFAULT_COMPANY_ORDER,
+                     tolerance: Decimal | float = 0) -> DataFrame:
+    """Store the monthly margins of the stored fact and their comparison with finance figures; returns the margins in order."""
+    wh.publish(V.gm_order_capped(V.order_caps(wh.read(FACT))), VALIDATION)
     table = wh.read(VALIDATION)
-    wh.overwrite(V.validation_diff(table, reported, tolerance), VALIDATION_DIFF)
+    wh.publish(V.validation_diff(table, reported, tolerance), VALIDATION_DIFF)
     return table.orderBy(V.company_rank(company_order), F.asc_nulls_last("revenue_month"),
                          F.asc_nulls_last("company"))
 
@@ -101,9 +115,9 @@ def publish_fact_partitioned(wh: Warehouse, fact: DataFrame, name: str = FACT_BY
     """
     laid = fact.withColumn("revenue_month", month_label("orderdate"))
     laid = laid.repartitionByRange("company", "revenue_month", "ordernum")
-    wh.overwrite(laid, name, partition_by=("company", "revenue_month"))
+    wh.publish(laid, name, partition_by=("company", "revenue_month"))
     # With its schema given, a company such as 007 stays text.
-    back = wh.spark.read.schema(laid.schema).parquet(wh.path(name))
+    back = wh.spark.read.schema(laid.schema).parquet(wh.current(name))
     return back.groupBy("company", "revenue_month").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.sum("line_revenue").cast(config.TOTAL).alias("revenue"))

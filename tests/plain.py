@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal, localcontext
+from fractions import Fraction
+from statistics import median
 
 PLACES = {"price": "0.0001", "orderqty": "0.0001", "cogs": "0.0001"}
 
@@ -83,3 +85,37 @@ def change_drivers(fact: list[dict]) -> dict[tuple, tuple]:
                         effects[0 if q1 > 0 else 1 if q0 > 0 else 2] += r1 - r0
                 result[company, month] = sum(effects), *effects
     return result
+
+
+def discounts(fact: list[dict]) -> dict[tuple, tuple]:
+    """Each customer's revenue, and the discount against the median price of the part in the year."""
+    sold = [f for f in fact if (f["price"] or 0) > 0 and (f["orderqty"] or 0) > 0]
+
+    def part(f: dict) -> tuple:
+        return f["company"], f["partnum"], f["orderdate"] and f["orderdate"][:4]
+
+    prices = defaultdict(list)
+    for f in sold:
+        prices[part(f)].append(f["price"])
+    usual = {k: median(v) for k, v in prices.items()}
+    result: dict[tuple, list[Decimal]] = defaultdict(lambda: [Decimal(0), Decimal(0)])
+    for f in sold:
+        result[f["company"], f["custnum"]][0] += f["price"] * f["orderqty"]
+        result[f["company"], f["custnum"]][1] += max(usual[part(f)] - f["price"], 0) * f["orderqty"]
+    return {k: tuple(v) for k, v in result.items()}
+
+
+def part_costs(fact: list[dict]) -> dict[tuple, Fraction | None]:
+    """Each part's share of the costs of its orders, exactly."""
+    orders = defaultdict(list)
+    for f in fact:
+        orders[f["company"], f["ordernum"], f["orderdate"]].append(f)
+    costs: dict[tuple, Fraction | None] = {(f["company"], f["partnum"]): None for f in fact}
+    for lines in orders.values():
+        known = [f["cogs"] for f in lines if f["cogs"] is not None]
+        sold = [max(Fraction(f["line_revenue"] or 0), Fraction(0)) for f in lines]
+        for f, revenue_part in zip(lines, sold) if known else ():
+            share = revenue_part / sum(sold) if sum(sold) else Fraction(1, len(lines))
+            part = f["company"], f["partnum"]
+            costs[part] = (costs[part] or 0) + Fraction(max(known)) * share
+    return costs
