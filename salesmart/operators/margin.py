@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from salesmart import config
 from salesmart.functions import amounts as A
 from salesmart.functions.calendar import month_start
-from salesmart.operators.joins import checked_broadcast_of_derived
+from salesmart.operators.joins import stored_once
 
 def _rev() -> F.Column:
     return F.col("line_revenue")
@@ -96,21 +96,25 @@ def gm_imputed_cogs(fact: DataFrame) -> DataFrame:
     """pct(T - SUM(e)): e = cogs on sold lines, qty x company unit cost on zero-revenue lines.
 
     The unit cost is the company's average (rounded to 12 places); other
-    lines, negative revenue included, carry no cost. The per-company average
-    has one row per company; it is stored once and joined back with a
-    broadcast behind a row check (a shuffle join on company beyond it).
+    lines, negative revenue included, carry no cost. The fact is summed once,
+    by month: a company's unit cost comes from its months, and is then
+    applied to the quantity that each of them gave away.
     """
-    unit = _unit_cost_sums(fact).select(
-        "company",
-        F.round(F.try_divide(F.col("_cost"), F.col("_qty")), 12).cast("decimal(26,12)").alias("_unit"),
-    )
-    e = (F.when(_rev() > 0, _cogs())
-          .when((_rev() == 0) & (_qty() > 0), _qty() * F.col("_unit"))
-          .otherwise(F.lit(0)))
-    joined = fact.join(checked_broadcast_of_derived(unit), "company", "left")
-    df = _monthly(joined, F.sum(e).alias("_cost"))
-    return _ordered(df.select("company", "revenue_month", "total_revenue",
-                              A.pct(A.diff(_total(), F.col("_cost")), _total()).alias("gm_percentage")))
+    sold, given = _rev() > 0, (_rev() == 0) & (_qty() > 0)
+    known = sold & _cogs().isNotNull() & (_qty() > 0)
+    months = stored_once(_monthly(
+        fact, F.sum(F.when(sold, _cogs()).when(~given | given.isNull(), F.lit(0))).cast("decimal(36,8)").alias("_sold"),
+        F.sum(F.when(given, _qty())).cast("decimal(20,4)").alias("_given"),
+        F.sum(F.when(known, _cogs())).alias("_cost"), F.sum(F.when(known, _qty())).alias("_qty")))
+    unit = months.groupBy("company").agg(F.round(F.try_divide(
+        F.sum("_cost").cast("decimal(22,4)"), F.sum("_qty").cast("decimal(20,4)")), 12).cast("decimal(26,12)").alias("_unit"))
+    # Whole and fractional part apart, so that no product exceeds 38 digits.
+    fraction = (F.col("_unit") % F.lit(1)).cast("decimal(13,12)")
+    whole = (F.col("_unit") - fraction).cast("decimal(17,0)")
+    imputed = (F.col("_given") * whole).cast("decimal(36,8)") + (F.col("_given") * fraction).cast("decimal(36,8)")
+    cost = F.coalesce(F.col("_sold") + imputed, F.col("_sold"), imputed)
+    return _ordered(months.join(unit, "company", "left").select(
+        "company", "revenue_month", "total_revenue", A.pct(A.diff(_total(), cost), _total()).alias("gm_percentage")))
 
 
 def gm_raw_cogs_check(fact: DataFrame) -> DataFrame:

@@ -181,25 +181,21 @@ def reconcile_stage_totals(stats: DataFrame) -> DataFrame:
 
     `stats` holds (company, stage, row_count, revenue) for the stages
     'source', 'fact' and 'rollup'. A stage without rows for a company shows
-    0 rows and NULL revenue.
+    0 rows and NULL revenue. Each company's stages are put side by side first,
+    so the totals are computed once.
     """
-    companies = stats.select("company").distinct()
-    grid = companies.select("company", F.explode(F.array(*[F.lit(s) for s in ("source", "fact", "rollup")])).alias("stage"))
-    s = stats.alias("s")
-    g = grid.alias("g")
-    filled = g.join(s, F.col("g.company").eqNullSafe(F.col("s.company")) & (F.col("g.stage") == F.col("s.stage")), "left").select(
-        F.col("g.company").alias("company"), F.col("g.stage").alias("stage"),
-        F.coalesce(F.col("s.row_count"), F.lit(0)).cast("bigint").alias("row_count"),
-        F.col("s.revenue").alias("revenue"))
-    src = filled.where(F.col("stage") == "source").select(
-        F.col("company").alias("src_company"), F.col("row_count").alias("src_rows"),
-        F.col("revenue").alias("src_revenue"))
-    out = filled.join(src, filled["company"].eqNullSafe(src["src_company"]), "left")
-    return out.select(
-        "company", "stage", "row_count", "revenue",
-        (F.col("row_count") - F.col("src_rows")).cast("bigint").alias("row_delta"),
-        A.diff(F.col("revenue"), F.col("src_revenue")).cast(config.TOTAL).alias("revenue_delta"),
-    )
+    stages = ("source", "fact", "rollup")
+    companies = stats.groupBy("company").agg(*(
+        F.max(F.when(F.col("stage") == stage, F.col(c))).alias(f"{stage}_{c}") for stage in stages for c in ("row_count", "revenue")))
+
+    def count(stage: str) -> F.Column:
+        return F.coalesce(F.col(f"{stage}_row_count"), F.lit(0)).cast("bigint")
+
+    return companies.select("company", F.inline(F.array(*(F.struct(
+        F.lit(stage).alias("stage"), count(stage).alias("row_count"), F.col(f"{stage}_revenue").alias("revenue"),
+        (count(stage) - count("source")).alias("row_delta"),
+        A.diff(F.col(f"{stage}_revenue"), F.col("source_revenue")).cast(config.TOTAL).alias("revenue_delta"),
+    ) for stage in stages))))
 
 
 def source_reconciliation(source_lines: DataFrame, fact: DataFrame, rollup: DataFrame) -> DataFrame:

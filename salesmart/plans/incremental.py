@@ -5,34 +5,24 @@ after the last watermark: new or re-sent lines and headers directly, changed cus
 orders, changed reps through their customers' orders. It rebuilds exactly those orders and writes the
 buckets that hold them to new files; the other buckets' files stay in use.
 
-A manifest lists the files of each bucket and the watermark. The run's last step publishes a new manifest, which switches all
-buckets and the watermark at once. A run that stops before that leaves the fact as it was and is simply repeated.
+The watermark is switched together with the buckets, so a run that stops before that is simply repeated.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from salesmart.operators import star as S
 from salesmart.operators.joins import bounded_broadcast
+from salesmart.plans.buckets import BucketedTable, buckets_for
 from salesmart.plans.storage import Warehouse, checkpoint_dir
 from salesmart.sources.staging import Staging
 
 FACT = "fct_sales_transaction_incremental"
-MANIFEST = "fct_sales_transaction_manifest"
-_MANIFEST_SCHEMA = "bucket int, path string, buckets int, watermark timestamp"
-#: Order lines for each bucket at the first build, and the fewest buckets.
-BUCKET_LINES, FEWEST_BUCKETS = 2_000_000, 16
-
-
-def order_bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("company", "ordernum"), F.lit(buckets)).cast("int")
+ORDER = ("company", "ordernum")
 
 
 def visible_until(staging: Staging, upto: dt.datetime | None) -> Staging:
@@ -56,53 +46,20 @@ def touched_orders(staging: Staging, since: dt.datetime) -> DataFrame:
     return direct.unionByName(via_customer).distinct()
 
 
-@dataclass(frozen=True)
-class Stored:
-    """The fact as a manifest gives it: files by bucket, the number of buckets, and the watermark."""
-
-    paths: dict[int, str]
-    buckets: int
-    watermark: dt.datetime | None
-
-    @classmethod
-    def current(cls, wh: Warehouse) -> "Stored | None":
-        if not wh.exists(MANIFEST):
-            return None
-        rows = wh.read(MANIFEST).collect()
-        return cls({r.bucket: r.path for r in rows if r.path}, rows[0].buckets, rows[0].watermark)
-
-    def publish(self, wh: Warehouse) -> None:
-        rows = [(b, p, self.buckets, self.watermark) for b, p in self.paths.items()] or [(None, None, self.buckets, self.watermark)]
-        wh.publish(wh.spark.createDataFrame(rows, _MANIFEST_SCHEMA).coalesce(1), MANIFEST)
-
-    def read(self, wh: Warehouse, schema: StructType, buckets: set[int] | None = None) -> DataFrame:
-        """The fact's rows, or those of some buckets."""
-        paths = [wh.path(p) for b, p in self.paths.items() if buckets is None or b in buckets]
-        return wh.spark.read.schema(schema).parquet(*paths) if paths else wh.spark.createDataFrame([], schema)
-
-
-def _write(wh: Warehouse, fact: DataFrame, buckets: int) -> dict[int, str]:
-    """Write rows to files of their own, by bucket."""
-    folder = f"{FACT}/{uuid.uuid4().hex}"
-    fact.withColumn("bucket", order_bucket(buckets)).write.partitionBy("bucket").parquet(wh.path(folder))
-    written = wh.spark.read.schema("bucket int").parquet(wh.path(folder)).distinct().collect()
-    return {r.bucket: f"{folder}/bucket={r.bucket}" for r in written}
-
-
 def refresh_fact(spark: SparkSession, wh: Warehouse, staging: Staging, upto: dt.datetime | None = None) -> DataFrame:
     """One run: bring the stored fact up to the rows loaded until `upto`; returns the stored fact."""
     visible = visible_until(staging, upto)
-    stored = Stored.current(wh)
+    stored = BucketedTable.current(wh, FACT, ORDER)
     stamps = [t.agg(F.max("etl_insert_date")).first()[0] for t in
               (visible.line, visible.header, visible.customer, visible.salesrep)]
     watermark = upto if upto is not None else max((s for s in stamps if s is not None), default=None)
     schema = S.fct_sales_transaction(visible).schema
     if stored is None or stored.watermark is None:
-        buckets = max(FEWEST_BUCKETS, visible.line.count() // BUCKET_LINES)
-        stored = Stored(_write(wh, S.fct_sales_transaction(visible), buckets), buckets, watermark)
+        empty = BucketedTable(FACT, ORDER, {}, buckets_for(visible.line.count()))
+        stored = empty.replace(wh, S.fct_sales_transaction(visible), set(), watermark)
     else:
         checkpoint_dir(spark)
-        touched = touched_orders(visible, stored.watermark).withColumn("bucket", order_bucket(stored.buckets)).checkpoint()
+        touched = touched_orders(visible, stored.watermark).withColumn("bucket", stored.bucket()).checkpoint()
         hit = {r.bucket for r in touched.select("bucket").distinct().collect()}
         orders = touched.drop("bucket")
         rebuilt = S.fct_sales_transaction(Staging(
@@ -110,9 +67,6 @@ def refresh_fact(spark: SparkSession, wh: Warehouse, staging: Staging, upto: dt.
             header=visible.header.join(orders, ["company", "ordernum"], "left_semi"),
             customer=visible.customer, salesrep=visible.salesrep, item=visible.item))
         kept = stored.read(wh, schema, hit).join(orders, ["company", "ordernum"], "left_anti").select(*S.FACT_COLUMNS)
-        unhit = {b: p for b, p in stored.paths.items() if b not in hit}
-        replaced = _write(wh, kept.unionByName(rebuilt), stored.buckets) if hit else {}
         latest = max(x for x in (watermark, stored.watermark) if x is not None)
-        stored = Stored(unhit | replaced, stored.buckets, latest)
-    stored.publish(wh)
+        stored = stored.replace(wh, kept.unionByName(rebuilt), hit, latest)
     return stored.read(wh, schema)

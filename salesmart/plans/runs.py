@@ -349,19 +349,19 @@ def error_log_summary(spark: SparkSession, folder: str) -> DataFrame:
 def latest_customer_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the delivered customers into the stored snapshot and return it."""
     return W.merge_stored(_wh(spark, folder), read_table(spark, folder, config.CUSTOMER),
-                          "customer_current", MG.latest_customer_snapshot)
+                          "customer_current", MG.CUSTOMER_KEY, MG.latest_customer_snapshot)
 
 
 def upsert_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the delivered order lines into the stored current lines and return them."""
     return W.merge_stored(_wh(spark, folder), read_table(spark, folder, config.LINE),
-                          "order_line_current", MG.upsert_order_lines)
+                          "order_line_current", MG.LINE_KEY, MG.upsert_order_lines)
 
 
 def upsert_order_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the delivered order headers into the stored current orders and return them."""
     return W.merge_stored(_wh(spark, folder), read_table(spark, folder, config.HEADER),
-                          "order_header_current", MG.upsert_order_headers)
+                          "order_header_current", MG.HEADER_KEY, MG.upsert_order_headers)
 
 
 # ---- loading delivered files --------------------------------------------------------------

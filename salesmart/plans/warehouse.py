@@ -20,6 +20,7 @@ from salesmart.operators import part_margin
 from salesmart.operators import repair as RP
 from salesmart.operators import star as S
 from salesmart.operators import validation as V
+from salesmart.plans.buckets import BucketedTable, buckets_for
 from salesmart.plans.storage import Warehouse
 from salesmart.sources.staging import Staging
 
@@ -123,14 +124,20 @@ def publish_fact_partitioned(wh: Warehouse, fact: DataFrame, name: str = FACT_BY
         F.sum("line_revenue").cast(config.TOTAL).alias("revenue"))
 
 
-def merge_stored(wh: Warehouse, batch: DataFrame, name: str, latest: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def merge_stored(wh: Warehouse, batch: DataFrame, name: str, keys: Sequence[str], latest: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Merge delivered rows into a stored table; `latest` keeps the row that wins for each key.
 
-    A batch may come again, or late: the table ends the same. A run that stops leaves the table as it was.
+    Only the buckets that hold keys of the batch are read and written again. A batch may come again, or late: the table
+    ends the same. A run that stops leaves the table as it was.
     """
-    rows = wh.read(name).unionByName(batch) if wh.exists(name) else batch
-    wh.publish(latest(rows), name)
-    return wh.read(name)
+    table = BucketedTable.current(wh, name, keys)
+    if table is None:
+        table = BucketedTable(name, tuple(keys), {}, buckets_for(batch.count())).replace(wh, latest(batch), set())
+    else:
+        hit = {r.bucket for r in batch.dropna(subset=list(keys)).select(table.bucket().alias("bucket")).distinct().collect()}
+        if hit:
+            table = table.replace(wh, latest(table.read(wh, batch.schema, hit).unionByName(batch)), hit)
+    return table.read(wh, batch.schema)
 
 
 def repair_stored_fact(wh: Warehouse, name: str = FACT) -> DataFrame:

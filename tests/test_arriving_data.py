@@ -9,6 +9,7 @@ import pytest
 
 from salesmart.operators import star
 from salesmart.plans import incremental, ingest
+from salesmart.plans.buckets import BucketedTable
 from salesmart.plans.storage import Warehouse
 from salesmart.sources.staging import SCHEMAS, Staging
 from salesmart.streaming import file_loads, monthly_revenue
@@ -55,16 +56,16 @@ def test_a_refresh_that_stops_loses_no_order(spark, tmp_path, monkeypatch):
 
     for day in (2, 5, 6, 7, 8, 9):
         upto = dt.datetime(2024, 6, day)
-        before = incremental.Stored.current(wh)
+        before = BucketedTable.current(wh, incremental.FACT, incremental.ORDER)
         with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-            patch.setattr(incremental.Stored, "publish", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+            patch.setattr(Warehouse, "publish", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
             incremental.refresh_fact(spark, wh, staging, upto)
-        assert incremental.Stored.current(wh) == before
+        assert BucketedTable.current(wh, incremental.FACT, incremental.ORDER) == before
         want = rows(star.fct_sales_transaction(incremental.visible_until(staging, upto)))
         assert rows(incremental.refresh_fact(spark, wh, staging, upto)) == want
-    after = incremental.Stored.current(wh)
+    after = BucketedTable.current(wh, incremental.FACT, incremental.ORDER)
     incremental.refresh_fact(spark, wh, staging, dt.datetime(2024, 6, 10))
-    assert incremental.Stored.current(wh).paths == after.paths  # nothing new, so every bucket keeps its files
+    assert BucketedTable.current(wh, incremental.FACT, incremental.ORDER).paths == after.paths  # nothing new, so every bucket keeps its files
 
 
 def test_table_names_clash_across_batches(spark, tmp_path):

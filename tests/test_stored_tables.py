@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.operators import merge as MG
+from salesmart.plans.buckets import BucketedTable
 from salesmart.plans.storage import Warehouse
 from salesmart.plans.warehouse import merge_stored
 from salesmart.sources.staging import SCHEMAS
@@ -63,8 +64,21 @@ def test_merge_in_any_order_with_a_stop_and_a_repeat(spark, wh, order):
     for i in order:
         batch = spark.createDataFrame(BATCHES[i], SCHEMAS["order_header"])
         with pytest.raises(Exception, match="stopped"):
-            merge_stored(wh, batch, "orders", lambda rows: failing(MG.upsert_order_headers(rows), "cogs"))
-        merge_stored(wh, batch, "orders", MG.upsert_order_headers)
+            merge_stored(wh, batch, "orders", MG.HEADER_KEY, lambda rows: failing(MG.upsert_order_headers(rows), "cogs"))
+        merge_stored(wh, batch, "orders", MG.HEADER_KEY, MG.upsert_order_headers)
     again = spark.createDataFrame(BATCHES[order[0]], SCHEMAS["order_header"])
-    rows = merge_stored(wh, again, "orders", MG.upsert_order_headers).collect()
+    rows = merge_stored(wh, again, "orders", MG.HEADER_KEY, MG.upsert_order_headers).collect()
     assert len(rows) == 3 and {tuple(r) for r in rows} == CURRENT
+
+
+def test_a_small_batch_leaves_other_buckets_untouched(spark, wh):
+    rows = [header(str(i), "10", "5", 1) for i in range(200)]
+    merge_stored(wh, spark.createDataFrame(rows, SCHEMAS["order_header"]), "orders", MG.HEADER_KEY, MG.upsert_order_headers)
+    before = BucketedTable.current(wh, "orders", MG.HEADER_KEY).paths
+    changed, new = header("7", "12", "9", 2), header("new", "10", "5", 1)
+    got = merge_stored(wh, spark.createDataFrame([changed, header(None, "1", "1", 3)], SCHEMAS["order_header"]), "orders", MG.HEADER_KEY, MG.upsert_order_headers)
+    after = BucketedTable.current(wh, "orders", MG.HEADER_KEY).paths
+    assert {tuple(r) for r in got.collect()} == {*rows[:7], changed, *rows[8:]}
+    assert len(before) > 10 and before.keys() == after.keys() and sum(before[b] != after[b] for b in before) == 1
+    got = merge_stored(wh, spark.createDataFrame([new], SCHEMAS["order_header"]), "orders", MG.HEADER_KEY, MG.upsert_order_headers)
+    assert got.count() == 201
