@@ -150,6 +150,10 @@ def repeat_delivery_impact(spark: SparkSession, folder: str) -> DataFrame:
     return restatement.repeat_delivery_impact(S.fct_sales_transaction(s), s.line, s.header)
 
 
+def margin_restatement_history(spark: SparkSession, folder: str) -> DataFrame:
+    return restatement.margin_restatement_history(read_table(spark, folder, config.LINE), read_table(spark, folder, config.HEADER))
+
+
 def discount_leakage(spark: SparkSession, folder: str) -> DataFrame:
     return pricing.discount_leakage(_fact(spark, folder))
 
