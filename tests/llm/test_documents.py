@@ -119,6 +119,13 @@ def test_similar_documents_meet(documents, rows, empty):
     assert similarity.similar_groups(empty).count() == 0
 
 
+def test_pairs_are_narrowed_without_the_whole_sets(documents, monkeypatch):
+    stored, read = similarity._stored, {}
+    monkeypatch.setattr(similarity, "_stored", lambda frame, folder, name: read.update({name: frame.inputFiles()}) or stored(frame, folder, name))
+    similarity.similar_groups(documents)
+    assert any("/lists/" in file for file in read["between"]) and not any("/sets/" in file for file in read["between"])
+
+
 @pytest.mark.parametrize("block", [3, 10_000])
 def test_benchmark_passages_are_found(spark, documents, rows, empty, block):
     long = rows[20][1]
