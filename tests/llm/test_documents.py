@@ -386,6 +386,22 @@ def test_forest_finds_odd_rows():
     assert kept[good[1::2]].mean() > 0.98 and kept[~good[1::2]].mean() < 0.1
 
 
+def test_threshold_weighs_all_labelled_documents(spark, monkeypatch):
+    rng = random.Random(4)
+    texts = [(i, sentence(rng, 60) if i % 5 else "#$% " * 40) for i in range(300)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = documents.selectExpr("doc_id", "int(doc_id % 5 > 0) as quality").where("doc_id < 250")
+    monkeypatch.setattr(quality, "TREES", 2)
+    monkeypatch.setattr(quality, "ROWS_PER_TREE", 32)
+    best, weighed = quality.best_threshold, []
+    monkeypatch.setattr(quality, "best_threshold", lambda anomaly, good, rows: weighed.append((rows[good].sum(), rows[~good].sum())) or best(anomaly, good, rows))
+    forest, threshold = quality.fit(documents, labels)
+    assert weighed == [(200, 50)]
+    kept = {r["doc_id"]: r["anomaly"] <= threshold for r in quality.judge(quality.rule_statistics(documents), forest, threshold).collect()}
+    assert np.mean([kept[i] == (i % 5 > 0) for i in kept]) > 0.95
+    assert quality.fit(documents, labels.limit(0)) == (None, float("inf"))
+
+
 def test_toxicity_on_held_out_texts(spark, empty):
     """Insults made up for the test; a misspelt one never occurs in training."""
     rng = random.Random(2)
