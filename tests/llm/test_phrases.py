@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from salesmart.llm import phrases
@@ -48,3 +49,13 @@ def test_phrases_of_each_language(spark, monkeypatch, least, longest, top, bits)
     got = phrases.find_phrases(documents, least=least, longest=longest, top=top)
     assert sorted(map(tuple, got.collect())) == all_phrases(rows, least, longest, top)
     assert phrases.find_phrases(documents.limit(0)).count() == 0
+
+
+def test_phrases_are_built_where_they_were_counted():
+    texts = ["one two three", "", "New  York. so new york"]
+    batch = pa.RecordBatch.from_pydict({"text": texts, "lang": ["en"] * 3, "doc": [7, 8, 9]})
+    counted = pa.Table.from_batches(phrases._counter(2, None)(iter([batch]))).to_pylist()
+    assert sorted((r["doc"], r["place"], r["seen"]) for r in counted) == [(7, 0, 1), (7, 1, 1), (9, 0, 2), (9, 2, 1)]
+    wanted = pa.array([[1 * 4 + 2, 0 * 4 + 3], [], [0 * 4 + 2]], pa.list_(pa.int64()))
+    built = pa.Table.from_batches(phrases._builder(3)(iter([batch.append_column("wanted", wanted)])))
+    assert built["words"].to_pylist() == ["two three", "new york", "one two three"]
