@@ -61,12 +61,15 @@ def refresh_fact(spark: SparkSession, wh: Warehouse, staging: Staging, upto: dt.
         checkpoint_dir(spark)
         touched = touched_orders(visible, stored.watermark).withColumn("bucket", stored.bucket()).checkpoint()
         hit = {r.bucket for r in touched.select("bucket").distinct().collect()}
-        orders = touched.drop("bucket")
+        latest = max(x for x in (watermark, stored.watermark) if x is not None)
+        if not hit:
+            return stored.replace(wh, spark.createDataFrame([], schema), hit, latest).read(wh, schema)
+        # If few orders changed, the other lines and fact rows are sorted out where they are read.
+        orders = bounded_broadcast(touched.drop("bucket"))
         rebuilt = S.fct_sales_transaction(Staging(
             line=visible.line.join(orders, ["company", "ordernum"], "left_semi"),
             header=visible.header.join(orders, ["company", "ordernum"], "left_semi"),
             customer=visible.customer, salesrep=visible.salesrep, item=visible.item))
         kept = stored.read(wh, schema, hit).join(orders, ["company", "ordernum"], "left_anti").select(*S.FACT_COLUMNS)
-        latest = max(x for x in (watermark, stored.watermark) if x is not None)
         stored = stored.replace(wh, kept.unionByName(rebuilt), hit, latest)
     return stored.read(wh, schema)

@@ -68,6 +68,21 @@ def test_a_refresh_that_stops_loses_no_order(spark, tmp_path, monkeypatch):
     assert BucketedTable.current(wh, incremental.FACT, incremental.ORDER).paths == after.paths  # nothing new, so every bucket keeps its files
 
 
+def test_a_refresh_without_new_rows_joins_nothing(spark, tmp_path, monkeypatch):
+    wh, staging, plans = Warehouse(spark, str(tmp_path)), loads(spark, {}), []
+    replace = BucketedTable.replace
+
+    def watched(table, wh, rows, *more):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return replace(table, wh, rows, *more)
+
+    monkeypatch.setattr(BucketedTable, "replace", watched)
+    facts = [incremental.refresh_fact(spark, wh, staging, dt.datetime(2024, 6, day)) for day in (9, 10)]
+    assert ["Join" in plan for plan in plans] == [True, False]
+    assert sorted(map(str, facts[0].collect())) == sorted(map(str, facts[1].collect()))
+    assert BucketedTable.current(wh, incremental.FACT, incremental.ORDER).watermark == dt.datetime(2024, 6, 10)
+
+
 def test_table_names_clash_across_batches(spark, tmp_path):
     files = {"a x.csv": ["a", "1"], "b.csv": ["a", "1"], "a_x.csv": ["a", "2"], "c.csv": ["a", "1", "2"]}
     landing = spark.createDataFrame([(n, i + 1, t) for n, lines in files.items() for i, t in enumerate(lines)], SCHEMAS["landing_line"])
